@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import glob
 import math
 import os
@@ -35,7 +36,7 @@ def _norm(v):
         return _norm(v.item())
     if isinstance(v, bool):
         return v
-    if isinstance(v, int):
+    if isinstance(v, decimal.Decimal):
         return float(v)
     if isinstance(v, float) and math.isnan(v):
         return "nan"
@@ -51,12 +52,14 @@ def spark_rows(df: DataFrame) -> tuple[list[str], list[tuple]]:
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, str(v)) if not isinstance(v, float)
-                 else (1, f"{v:.6e}") for v in row)
+    exact = tuple((0, "") if v is None else (1, repr(v)) for v in row if not isinstance(v, float))
+    approx = tuple(f"{v:.6e}" for v in row if isinstance(v, float))
+    return exact + approx
 
 
 def _close(a, b) -> bool:
-    if isinstance(a, float) and isinstance(b, float):
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) \
+            and not isinstance(a, bool) and not isinstance(b, bool):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
