@@ -44,3 +44,9 @@ def append_raw(df: DataFrame, path: str) -> None:
 def read_back(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Read a written table with its columns in the given order."""
     return spark.read.parquet(path).select(*columns)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
