@@ -21,7 +21,10 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     """
     partition_by, cluster_by = list(partition_by), list(cluster_by)
     order = partition_by + cluster_by
-    if order:
+    if dynamic and partition_by:
+        # A partial rewrite touches few partitions: hash them, no sampling pass.
+        df = df.repartition(*partition_by).sortWithinPartitions(*order)
+    elif order:
         df = df.repartitionByRange(*order).sortWithinPartitions(*order)
     writer = df.write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic" if dynamic else "static")
