@@ -73,3 +73,15 @@ def day_hours(d: Column | str, tz: str) -> Column:
 def date_to_epoch_ms(d: Column | str) -> Column:
     """Epoch milliseconds of 00:00 UTC on date ``d``."""
     return F.unix_date(_col(d)).cast("long") * F.lit(86_400_000)
+
+
+def utc_wall_to_epoch_ms(ntz: Column) -> Column:
+    """Epoch milliseconds of a UTC wall clock held as ``timestamp_ntz``."""
+    seconds = (F.unix_date(F.to_date(ntz)).cast("long") * 86_400
+               + F.hour(ntz) * 3_600 + F.minute(ntz) * 60 + F.second(ntz))
+    return seconds * F.lit(1000)
+
+
+def local_midnight_ms(d: Column | str, tz: str) -> Column:
+    """Epoch milliseconds of local midnight starting date ``d`` in ``tz``."""
+    return utc_wall_to_epoch_ms(local_midnight_utc(d, tz))

@@ -223,9 +223,9 @@ def source_report_job(spark: SparkSession, data_dir: str, start: date = REPORT_S
 GENERATION_FACTS_SQL = f"WITH {CLEAN_SERIES_CTE}, {GENERATION_FACTS_CTE} SELECT * FROM generation_facts"
 PRICE_FACTS_SQL = f"WITH {CLEAN_SERIES_CTE}, {PRICE_FACTS_CTE} SELECT * FROM price_facts"
 
-GENERATION_MIX_SQL = f"""
-WITH {CLEAN_SERIES_CTE}, {GENERATION_FACTS_CTE},
-stats AS (
+# Mix and comparison over the fact CTEs; the full statements prepend the facts.
+GENERATION_MIX_FROM_FACTS = f"""
+WITH stats AS (
   SELECT filter_id, energy_source, energy_source_de, category, comparison_window,
          avg(mwh / 1000.0::DOUBLE) AS avg_gwh, sum(mwh / 1000.0::DOUBLE) AS total_gwh,
          CAST(count(DISTINCT date) AS BIGINT) AS days_in_period
@@ -245,8 +245,8 @@ FROM shares
 ORDER BY comparison_window, category, energy_source
 """
 
-PRICE_COMPARISON_SQL = f"""
-WITH {CLEAN_SERIES_CTE}, {PRICE_FACTS_CTE}, {DAILY_MARKETS_CTE},
+PRICE_COMPARISON_FROM_FACTS = f"""
+WITH {DAILY_MARKETS_CTE},
 rolled AS (
   SELECT *, avg(de_avg) OVER w AS de_roll, avg(fr_avg) OVER w AS fr_roll
   FROM daily_markets WINDOW w AS (ORDER BY date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW))
@@ -261,6 +261,11 @@ SELECT date, CAST(year(date) AS BIGINT) AS year, CAST(month(date) AS BIGINT) AS
 FROM rolled ORDER BY date
 """
 
+GENERATION_MIX_SQL = (f"WITH {CLEAN_SERIES_CTE}, {GENERATION_FACTS_CTE} "
+                      f"SELECT * FROM ({GENERATION_MIX_FROM_FACTS}) ORDER BY comparison_window, category, energy_source")
+PRICE_COMPARISON_SQL = (f"WITH {CLEAN_SERIES_CTE}, {PRICE_FACTS_CTE} "
+                        f"SELECT * FROM ({PRICE_COMPARISON_FROM_FACTS}) ORDER BY date")
+
 SOURCE_REPORT_SQL = f"""
 WITH {CLEAN_SERIES_CTE}, {GENERATION_FACTS_CTE}
 SELECT filter_id, energy_source, category,
@@ -269,3 +274,23 @@ SELECT filter_id, energy_source, category,
 FROM generation_facts WHERE date BETWEEN DATE '2023-01-01' AND DATE '2023-12-31'
 GROUP BY filter_id, energy_source, category
 """
+
+
+def catalog_enrichment(clean: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every clean point with its series names and category; unlisted codes keep nulls."""
+    points = clean.select("filter_id", "region", "timestamp_ms", "date", "mwh")
+    names = catalog.select("filter_id", "filter_name_en", "filter_name_de", "category")
+    return enrich(points, names, "filter_id").select(
+        "filter_id", "region", "timestamp_ms", "date", "mwh", "filter_name_en",
+        "filter_name_de", "category")
+
+
+def catalog_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog_enrichment(clean_for(spark, data_dir), read_catalog(spark, data_dir))
+
+
+CATALOG_ENRICHMENT_SQL = f"""
+WITH {CLEAN_SERIES_CTE}
+SELECT c.filter_id, c.region, c.timestamp_ms, c.date, c.mwh, d.filter_name_en, d.filter_name_de, d.category
+FROM clean_series c LEFT JOIN series_catalog d ON c.filter_id = d.filter_id
+"""

@@ -112,3 +112,25 @@ def price_facts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_dir(spark, "price-facts")
     write_price_facts(price_facts_from(spark, data_dir), path)
     return read_back(spark, path, PRICE_FACT_COLUMNS)
+
+
+def _full_refresh_sql() -> str:
+    from gridlens.plans.marts import GENERATION_MIX_FROM_FACTS, PRICE_COMPARISON_FROM_FACTS
+    from gridlens.plans.sql_parts import CLEAN_SERIES_CTE, GENERATION_FACTS_CTE, PRICE_FACTS_CTE
+    parts = []
+    for table, cols in NOT_NULL_CHECKS.items():
+        for c in cols:
+            parts.append(f"SELECT '{table}' AS table_name, '{c}' AS column_name, 'not_null' AS check_name, "
+                         f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS failures FROM {table}")
+    for table, cols in UNIQUE_CHECKS.items():
+        key = ", ".join(cols)
+        parts.append(f"SELECT '{table}', '{','.join(cols)}', 'unique', CAST(count(*) AS BIGINT) FROM "
+                     f"(SELECT {key} FROM {table} WHERE {' AND '.join(c + ' IS NOT NULL' for c in cols)} "
+                     f"GROUP BY {key} HAVING count(*) > 1)")
+    return (f"WITH {CLEAN_SERIES_CTE}, {GENERATION_FACTS_CTE}, {PRICE_FACTS_CTE},\n"
+            f"generation_mix AS ({GENERATION_MIX_FROM_FACTS}),\n"
+            f"price_comparison AS ({PRICE_COMPARISON_FROM_FACTS})\n"
+            + "\nUNION ALL\n".join(parts))
+
+
+FULL_REFRESH_SQL = _full_refresh_sql()

@@ -20,3 +20,7 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same_rows(job(spark, data_dir), data_dir, sql)
+
+
+def test_full_refresh_checks_match_reference_sql(spark, odd_dir):
+    assert_same_rows(refresh.full_refresh_job(spark, odd_dir), odd_dir, refresh.FULL_REFRESH_SQL)
