@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.config import DEFAULT_CONFIG, MarketConfig
 from gridlens.operators.quality import check_not_null, check_unique, union_checks
 from gridlens.plans.marts import (
     GENERATION_FACT_COLUMNS, MIX_COLUMNS, PRICE_COMPARISON_COLUMNS, PRICE_FACT_COLUMNS,
-    generation_facts, generation_facts_from, generation_mix, instant_bounds,
+    generation_facts, generation_facts_from, generation_mix,
     price_comparison, price_facts, price_facts_from,
 )
 from gridlens.plans.staging import clean_series, publish_view
 from gridlens.schemas import CHECK_RESULT_SCHEMA
-from gridlens.session import run_dir
+from gridlens.session import run_dir, shared_dir
 from gridlens.sources.sinks import read_back, write_table
 from gridlens.sources.tables import read_catalog, read_observations
 
@@ -38,16 +36,6 @@ FACT_PARTITIONING = ["year"]
 FACT_CLUSTERING = ["filter_id"]
 
 
-@dataclass(frozen=True)
-class MartPaths:
-    root: str
-
-    def __getattr__(self, name: str) -> str:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return f"{self.root}/{name}"
-
-
 def write_generation_facts(facts: DataFrame, path: str) -> None:
     """Full rebuild, partitioned by year of the local date and sorted by series."""
     write_table(facts, path, FACT_PARTITIONING, FACT_CLUSTERING)
@@ -72,25 +60,30 @@ def full_refresh(spark: SparkSession, raw: DataFrame, catalog: DataFrame, target
     deduplication.  Check failures are recorded, never raised.  Returns the stored
     check results.
     """
-    paths = MartPaths(target)
-    clean = publish_view(clean_series(raw, cfg), "clean_series")
-    bounded = clean_series(raw.where(instant_bounds(cfg.analysis_start, cfg.analysis_end)), cfg)
-    write_generation_facts(generation_facts(bounded, catalog, cfg), paths.generation_facts)
-    write_price_facts(price_facts(bounded, catalog, cfg), paths.price_facts)
-    gen = read_back(spark, paths.generation_facts, GENERATION_FACT_COLUMNS)
-    prices = read_back(spark, paths.price_facts, PRICE_FACT_COLUMNS)
-    write_table(generation_mix(gen, cfg), paths.generation_mix)
-    write_table(price_comparison(prices, cfg), paths.price_comparison)
+    def path(name: str) -> str:
+        return f"{target.rstrip('/')}/{name}"
+
+    publish_view(clean_series(raw, cfg), "clean_series")
+    # The build reads the clean series three times (facts, prices, checks); it is
+    # materialised once in the checkpoint folder instead of deduplicating thrice.
+    shared_dir(spark)
+    clean = clean_series(raw, cfg).checkpoint()
+    write_generation_facts(generation_facts(clean, catalog, cfg), path("generation_facts"))
+    write_price_facts(price_facts(clean, catalog, cfg), path("price_facts"))
+    gen = read_back(spark, path("generation_facts"), GENERATION_FACT_COLUMNS)
+    prices = read_back(spark, path("price_facts"), PRICE_FACT_COLUMNS)
+    write_table(generation_mix(gen, cfg), path("generation_mix"))
+    write_table(price_comparison(prices, cfg), path("price_comparison"))
     tables = {
         "clean_series": clean,
         "generation_facts": gen,
         "price_facts": prices,
-        "generation_mix": read_back(spark, paths.generation_mix, MIX_COLUMNS),
-        "price_comparison": read_back(spark, paths.price_comparison, PRICE_COMPARISON_COLUMNS),
+        "generation_mix": read_back(spark, path("generation_mix"), MIX_COLUMNS),
+        "price_comparison": read_back(spark, path("price_comparison"), PRICE_COMPARISON_COLUMNS),
         "series_catalog": catalog,
     }
-    write_table(run_checks(tables), paths.check_results)
-    return read_back(spark, paths.check_results, CHECK_RESULT_SCHEMA.fieldNames())
+    write_table(run_checks(tables), path("check_results"))
+    return read_back(spark, path("check_results"), CHECK_RESULT_SCHEMA.fieldNames())
 
 
 # Jobs over a folder of stored tables.

@@ -13,19 +13,17 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 cluster_by: Sequence[str] = (), dynamic: bool = False) -> None:
     """Overwrite a Parquet table, optionally partitioned and clustered.
 
-    Rows are range-partitioned on the partition and cluster columns first, so each
-    task writes a contiguous slice (few files per partition folder, sorted by the
-    cluster columns for row-group pruning) and no partition value lands in a single
-    task however large it is.  ``dynamic`` replaces only the partitions present in
-    ``df`` and keeps the others.
+    Rows are hash-partitioned on the partition and cluster columns, so each
+    (partition, cluster) group is written by one task as one sorted file, and
+    sorted within the task for row-group pruning.  The marts written here hold one
+    row per point at most, so a group's size follows the calendar, not the raw
+    revision volume.  ``dynamic`` replaces only the partitions present in ``df``
+    and keeps the others.
     """
     partition_by, cluster_by = list(partition_by), list(cluster_by)
     order = partition_by + cluster_by
-    if dynamic and partition_by:
-        # A partial rewrite touches few partitions: hash them, no sampling pass.
-        df = df.repartition(*partition_by).sortWithinPartitions(*order)
-    elif order:
-        df = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    if order:
+        df = df.repartition(*order).sortWithinPartitions(*order)
     writer = df.write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic" if dynamic else "static")
     if partition_by:
@@ -37,9 +35,12 @@ def append_raw(df: DataFrame, path: str) -> None:
     """Append raw rows, partitioned by ingestion date and clustered by series.
 
     No deduplication: the raw table is a revision log and readers pick the latest
-    revision of each point.
+    revision of each point.  Rows are range-partitioned on (ingestion date, series,
+    region) first: a load spanning many dates writes few files per date, and a
+    load concentrated on one date or series is still split into balanced tasks.
     """
     (df.select(*RAW_COLUMNS)
+       .repartitionByRange("ingestion_date", "filter_id", "region", "timestamp_ms")
        .sortWithinPartitions("ingestion_date", "filter_id", "region")
        .write.mode("append").partitionBy("ingestion_date").parquet(path))
 
