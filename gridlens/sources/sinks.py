@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from gridlens.schemas import RAW_COLUMNS
 
@@ -31,18 +32,25 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     writer.parquet(path)
 
 
-def append_raw(df: DataFrame, path: str) -> None:
+def append_raw(df: DataFrame, path: str) -> dict:
     """Append raw rows, partitioned by ingestion date and clustered by series.
 
     No deduplication: the raw table is a revision log and readers pick the latest
-    revision of each point.  Rows are range-partitioned on (ingestion date, series,
-    region) first: a load spanning many dates writes few files per date, and a
-    load concentrated on one date or series is still split into balanced tasks.
+    revision of each point.  Returns the appended row and null counts, observed
+    while writing rather than by a second pass.  Rows are range-partitioned on
+    (ingestion date, series, region) first: a load spanning many dates writes few
+    files per date, and a load concentrated on one date or series is still split
+    into balanced tasks.
     """
-    (df.select(*RAW_COLUMNS)
-       .repartitionByRange("ingestion_date", "filter_id", "region", "timestamp_ms")
+    audit = Observation("raw_append")
+    # Observed after the range exchange, so the exchange's sampling pass is not counted.
+    balanced = df.select(*RAW_COLUMNS).repartitionByRange(
+        "ingestion_date", "filter_id", "region", "timestamp_ms")
+    (balanced.observe(audit, F.count(F.lit(1)).alias("rows"),
+                      F.count_if(F.col("value").isNull()).alias("null_values"))
        .sortWithinPartitions("ingestion_date", "filter_id", "region")
        .write.mode("append").partitionBy("ingestion_date").parquet(path))
+    return audit.get
 
 
 def read_back(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
