@@ -224,3 +224,39 @@ SELECT filter_id, region, comparison_window, avg_gwh, total_gwh, days, rows,
        100.0 * avg_gwh / nullif(sum(CASE WHEN is_gen THEN avg_gwh END) OVER (PARTITION BY region, comparison_window), 0) AS share_pct
 FROM s
 """
+
+
+def mix_shift_by_category(facts: DataFrame) -> DataFrame:
+    """Change in mean daily output per catalog category between the two windows.
+
+    Each series' mean over its rows in a window is summed within its category, so a
+    category's figure is its mean daily output when the input is daily.  The change
+    is after minus before; the percentage is relative to before (null when before
+    is missing or zero).
+    """
+    per_series = (facts.where(F.col("comparison_window").isin(list(COMPARISON_WINDOWS)))
+                  .groupBy("category", "filter_id", "comparison_window")
+                  .agg(F.avg(_gwh()).alias("avg_gwh")))
+    wide = (per_series.groupBy("category")
+            .agg(F.sum(F.when(F.col("comparison_window") == "year_before", F.col("avg_gwh"))).alias("before_gwh"),
+                 F.sum(F.when(F.col("comparison_window") == "year_after", F.col("avg_gwh"))).alias("after_gwh")))
+    change = F.col("after_gwh") - F.col("before_gwh")
+    return wide.select("category", "before_gwh", "after_gwh", change.alias("change_gwh"),
+                       (F.lit(100.0) * zero_safe_divide(change, F.col("before_gwh"))).alias("change_pct"))
+
+
+def mix_shift_by_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mix_shift_by_category(generation_facts_from(spark, data_dir))
+
+
+MIX_SHIFT_BY_CATEGORY_SQL = f"""
+WITH {CLEAN_SERIES_CTE}, {GENERATION_FACTS_CTE},
+s AS (SELECT category, filter_id, comparison_window, avg(mwh / 1000.0::DOUBLE) AS avg_gwh
+      FROM generation_facts WHERE comparison_window IN ('year_before', 'year_after') GROUP BY ALL),
+w AS (SELECT category, sum(avg_gwh) FILTER (WHERE comparison_window = 'year_before') AS before_gwh,
+             sum(avg_gwh) FILTER (WHERE comparison_window = 'year_after') AS after_gwh
+      FROM s GROUP BY category)
+SELECT category, before_gwh, after_gwh, after_gwh - before_gwh AS change_gwh,
+       100.0 * (after_gwh - before_gwh) / nullif(before_gwh, 0) AS change_pct
+FROM w
+"""

@@ -27,6 +27,7 @@ CASES = [
     (generation.seasonal_profile_job, generation.SEASONAL_PROFILE_SQL),
     (generation.generation_anomalies_job, generation.GENERATION_ANOMALIES_SQL),
     (generation.regional_period_stats_job, generation.REGIONAL_PERIOD_STATS_SQL),
+    (generation.mix_shift_by_category_job, generation.MIX_SHIFT_BY_CATEGORY_SQL),
     (prices.daily_price_stats_job, prices.DAILY_PRICE_STATS_SQL),
     (prices.negative_price_counts_job, prices.NEGATIVE_PRICE_COUNTS_SQL),
     (prices.regional_rolling_prices_job, prices.REGIONAL_ROLLING_PRICES_SQL),
