@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the fetch and landing jobs, over the stored API tables."""
+"""Oracle SQL (DuckDB) for the fetch and landing jobs, over the stored API tables."""
 
 # Latest index per selected series at the run instant, with its listed buckets.
 _REQUESTS = """

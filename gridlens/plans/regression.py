@@ -1,14 +1,13 @@
 """Regression of the home market's daily price on fossil output, renewable output and load.
 
 Ordinary least squares per comparison window, solved from sufficient statistics:
-Spark aggregates the centred cross products of the training dates per window (a
-4 x 4 system), and only that small system is solved in Python, one task per window.
+Spark aggregates the centred cross products of the training dates per window, and
+the resulting 3 x 3 system is solved in closed form with column expressions, so
+no row leaves the JVM.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -49,27 +48,31 @@ def training_days(clean: DataFrame, catalog: DataFrame, prices: DataFrame,
             .where(F.col("comparison_window").isin(list(COMPARISON_WINDOWS))))
 
 
-def _solve(stats: pd.DataFrame) -> pd.DataFrame:
-    row = stats.iloc[0]
-    n = int(row["n"] or 0)
-    k = len(FEATURES)
-    coef = [None] * (k + 1)
-    r2 = None
-    if n >= k + 1:
-        sxx = np.array([[row[f"c_{a}_{b}"] for b in FEATURES] for a in FEATURES], dtype=float)
-        sxy = np.array([row[f"c_{a}_y"] for a in FEATURES], dtype=float)
-        syy = float(row["c_y_y"])
-        scale = np.sqrt(np.maximum(np.diag(sxx), 1e-300))
-        corr = sxx / np.outer(scale, scale)
-        if np.all(np.diag(sxx) > 0) and np.linalg.matrix_rank(corr, tol=1e-10) == k:
-            beta = np.linalg.solve(sxx, sxy)
-            intercept = row["m_y"] - float(np.dot(beta, [row[f"m_{f}"] for f in FEATURES]))
-            coef = [intercept, *beta.tolist()]
-            sse = syy - float(np.dot(beta, sxy))
-            r2 = 1.0 - sse / syy if syy > 0 else None
-    return pd.DataFrame({
-        "comparison_window": [row["comparison_window"]] * (k + 1), "term": TERMS,
-        "coefficient": coef, "n": [n] * (k + 1), "r2": [r2] * (k + 1)})
+def _solve_columns(n, c, m):
+    """Column expressions solving the centred 3 x 3 normal equations (Cramer's rule).
+
+    ``c(a, b)`` is the centred cross product of features a and b (or "y"), ``m(a)``
+    a mean.  The design counts as singular when the determinant of the features'
+    correlation matrix is (numerically) zero.
+    """
+    x = FEATURES
+    a, b, cc = c(x[0], x[0]), c(x[0], x[1]), c(x[0], x[2])
+    e, f, i = c(x[1], x[1]), c(x[1], x[2]), c(x[2], x[2])
+    det = a * (e * i - f * f) - b * (b * i - f * cc) + cc * (b * f - e * cc)
+    scale = a * e * i
+    ok = (n >= len(TERMS)) & (a > 0) & (e > 0) & (i > 0) & (F.abs(det) > F.lit(1e-12) * scale)
+    # Adjugate of the symmetric matrix [[a, b, cc], [b, e, f], [cc, f, i]].
+    adj = [[e * i - f * f, cc * f - b * i, b * f - cc * e],
+           [cc * f - b * i, a * i - cc * cc, b * cc - a * f],
+           [b * f - cc * e, b * cc - a * f, a * e - b * b]]
+    sy = [c(v, "y") for v in x]
+    beta = [F.try_divide(adj[r][0] * sy[0] + adj[r][1] * sy[1] + adj[r][2] * sy[2], det)
+            for r in range(3)]
+    intercept = m("y") - (beta[0] * m(x[0]) + beta[1] * m(x[1]) + beta[2] * m(x[2]))
+    sse = c("y", "y") - (beta[0] * sy[0] + beta[1] * sy[1] + beta[2] * sy[2])
+    r2 = F.lit(1.0) - F.try_divide(sse, c("y", "y"))
+    coefs = [intercept] + beta
+    return [F.when(ok, v) for v in coefs], F.when(ok, r2)
 
 
 def price_regression(days: DataFrame) -> DataFrame:
@@ -78,21 +81,29 @@ def price_regression(days: DataFrame) -> DataFrame:
     data = days.withColumnRenamed("price", "y")
     # Partitions hold one row per date of one window.
     per_window = Window.partitionBy("comparison_window")
-    for c in cols:
-        data = data.withColumn(f"m_{c}", F.avg(c).over(per_window)) \
-                   .withColumn(f"d_{c}", F.col(c) - F.col(f"m_{c}"))
+    for v in cols:
+        data = data.withColumn(f"m_{v}", F.avg(v).over(per_window)) \
+                   .withColumn(f"d_{v}", F.col(v) - F.col(f"m_{v}"))
     sums = [F.sum(F.col(f"d_{a}") * F.col(f"d_{b}")).alias(f"c_{a}_{b}")
             for i, a in enumerate(cols) for b in cols[i:]]
-    sums += [F.first(f"m_{c}").alias(f"m_{c}") for c in cols]
+    sums += [F.first(f"m_{v}").alias(f"m_{v}") for v in cols]
+    # A handful of sums per window; the 3 x 3 system is solved in column expressions.
     stats = data.groupBy("comparison_window").agg(F.count(F.lit(1)).alias("n"), *sums)
     # Both windows report, even one without training dates.
-    windows = days.sparkSession.createDataFrame([(w,) for w in COMPARISON_WINDOWS], "comparison_window string")
+    windows = days.sparkSession.createDataFrame([(w,) for w in COMPARISON_WINDOWS],
+                                                "comparison_window string")
     stats = windows.join(stats, "comparison_window", "left").fillna({"n": 0})
-    for i, a in enumerate(FEATURES):
-        for b in FEATURES[:i]:
-            stats = stats.withColumn(f"c_{a}_{b}", F.col(f"c_{b}_{a}"))
-    return stats.groupBy("comparison_window").applyInPandas(
-        _solve, "comparison_window string, term string, coefficient double, n bigint, r2 double")
+
+    def c(a: str, b: str):
+        i, j = sorted((cols.index(a), cols.index(b)))
+        return F.col(f"c_{cols[i]}_{cols[j]}")
+
+    coefs, r2 = _solve_columns(F.col("n"), c, lambda v: F.col(f"m_{v}"))
+    terms = F.array(*[F.struct(F.lit(t).alias("term"), v.alias("coefficient"))
+                      for t, v in zip(TERMS, coefs)])
+    return (stats.select("comparison_window", F.explode(terms).alias("t"),
+                         F.col("n").cast("long").alias("n"), r2.alias("r2"))
+            .select("comparison_window", "t.term", "t.coefficient", "n", "r2"))
 
 
 def price_regression_job(spark: SparkSession, data_dir: str,

@@ -1,6 +1,6 @@
-"""SQL fragments shared by the reference SQL of the jobs (DuckDB dialect).
+"""SQL fragments shared by the oracle SQL of the jobs (DuckDB dialect).
 
-The reference SQL states independently what a job returns, over the stored tables
+The oracle SQL states independently what a job returns, over the stored tables
 registered as views under their own names; tests compare each job with it.
 """
 

@@ -1,4 +1,4 @@
-"""Comparing a Spark result with the rows of reference SQL run in DuckDB."""
+"""Comparing a Spark result with the rows of oracle SQL run in DuckDB."""
 
 from __future__ import annotations
 

@@ -45,7 +45,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["tiny_dir", "odd_dir"])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_oracle_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same_rows(job(spark, data_dir), data_dir, sql)
 

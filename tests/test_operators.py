@@ -65,3 +65,24 @@ def test_checks_count_failures(spark):
     assert nn == {"id": 1, "name": 1}
     assert check_unique(df, "t", ["id"]).collect()[0].failures == 1
     assert check_unique(df.where(F.col("name") == "x"), "t", ["id"]).collect()[0].failures == 0
+
+
+def test_required_fields_fail_the_query(spark):
+    import pytest
+    from gridlens.operators.quality import require_fields
+    ok = spark.createDataFrame([(1, "DE")], "filter_id long, region string")
+    assert require_fields(ok, ["filter_id", "region"]).count() == 1
+    bad = spark.createDataFrame([(1, None)], "filter_id long, region string")
+    with pytest.raises(Exception, match="required field is null"):
+        require_fields(bad, ["filter_id", "region"]).collect()
+
+
+def test_catalog_seed_csv_keeps_non_ascii_names(spark, tmp_path):
+    from gridlens.sources.tables import read_dimension_csv
+    path = tmp_path / "series.csv"
+    path.write_text("filter_id,filter_name_de,filter_name_en,category\n"
+                    "3305,Pumpspeicherung,Pumped Hydro,generation_other\n"
+                    "2105,Übrige Fossile,Other Fossil,generation_fossil\n", encoding="utf-8")
+    rows = sorted(tuple(r) for r in read_dimension_csv(spark, str(path)).collect())
+    assert rows == [(2105, "Übrige Fossile", "Other Fossil", "generation_fossil"),
+                    (3305, "Pumpspeicherung", "Pumped Hydro", "generation_other")]

@@ -45,3 +45,26 @@ def test_regression_matches_least_squares(spark, small_dir):
 
 def test_catalog_enrichment(spark, odd_dir):
     assert_same_rows(marts.catalog_enrichment_job(spark, odd_dir), odd_dir, marts.CATALOG_ENRICHMENT_SQL)
+
+
+def _days(spark, rows):
+    return spark.createDataFrame(rows, "comparison_window string, price double, fossil_gwh double, "
+                                       "renewable_gwh double, load_gwh double")
+
+
+def test_regression_nulls_for_small_or_singular_designs(spark):
+    few = _days(spark, [("year_before", 1.0 * i, 1.0 * i, 2.0 * i * i, 3.0 + i) for i in range(3)])
+    rows = regression.price_regression(few).collect()
+    assert {r.comparison_window for r in rows} == {"year_before", "year_after"}
+    assert all(r.coefficient is None and r.r2 is None for r in rows)
+    collinear = _days(spark, [("year_after", float(i % 5), float(i), 2.0 * i, float(i * i % 7)) for i in range(20)])
+    rows = [r for r in regression.price_regression(collinear).collect() if r.comparison_window == "year_after"]
+    assert len(rows) == 4 and all(r.coefficient is None for r in rows) and rows[0].n == 20
+
+
+def test_regression_recovers_an_exact_fit(spark):
+    data = [("year_before", 5.0 + 2.0 * f - 1.5 * r + 0.25 * ld, f, r, ld)
+            for f, r, ld in [(float(i), float(i * i % 11), float(3 * i % 7 + i)) for i in range(30)]]
+    got = {r.term: r.coefficient for r in regression.price_regression(_days(spark, data)).collect()
+           if r.comparison_window == "year_before"}
+    assert np.allclose([got[t] for t in regression.TERMS], [5.0, 2.0, -1.5, 0.25], atol=1e-8)
