@@ -11,7 +11,8 @@ from gridlens.operators.joins import sized_broadcast
 from gridlens.operators.labels import (
     COMPARISON_WINDOWS, in_analysis_range, in_comparison_windows, period_label, window_label,
 )
-from gridlens.plans.marts import clean_for, daily_markets, price_facts_from
+from gridlens.plans.generation import renewable_share_daily
+from gridlens.plans.marts import clean_for, daily_markets, price_facts, price_facts_from
 from gridlens.plans.sql_parts import (
     CLEAN_SERIES_CTE, DAILY_MARKETS_CTE, PRICE_FACTS_CTE, local_ts,
 )
@@ -202,10 +203,8 @@ def price_quantiles_approx_job(spark: SparkSession, data_dir: str,
 
 def price_generation_correlation_job(spark: SparkSession, data_dir: str,
                                      cfg: MarketConfig = DEFAULT_CONFIG) -> DataFrame:
-    from gridlens.plans.generation import renewable_share_daily
     clean = clean_for(spark, data_dir, cfg, cfg.analysis_start, cfg.analysis_end)
     catalog = read_catalog(spark, data_dir)
-    from gridlens.plans.marts import price_facts
     daily = daily_markets(price_facts(clean, catalog, cfg), cfg)
     return price_generation_correlation(daily, renewable_share_daily(clean, catalog, cfg), cfg)
 
