@@ -172,3 +172,30 @@ def test_daylight_saving_days(any_zone):
     twos = sorted((r.local_hour, r.utc_offset_minutes) for r in cal if r.local_hour == 2)
     assert twos == [(2, 60), (2, 120)]
     assert DEFAULT_CONFIG.timezone == "Europe/Berlin"
+
+
+def test_as_of_ignores_later_corrections(spark):
+    ms = BERLIN_MIDNIGHT_2023_04_15
+    raw = raw_df(spark, [
+        (2101, "DE", "day", ms, 100.0, "2023-04-16"),
+        (2101, "DE", "day", ms, 150.0, "2024-02-01"),  # correction after the instant
+    ])
+    from gridlens.plans.staging import clean_series_as_of
+    as_of = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    assert [r.mwh for r in clean_series_as_of(raw, as_of).collect()] == [100.0]
+    assert [r.mwh for r in clean_series(raw).collect()] == [150.0]
+
+
+def test_replayed_fetch_adds_rows_but_not_clean_values(spark, tiny_dir, tmp_path):
+    from gridlens.config import FetchConfig
+    from gridlens.plans.fetch import backfill
+    from gridlens.sources.tables import read_catalog, read_table
+    index, payloads = read_table(spark, tiny_dir, "chart_index"), read_table(spark, tiny_dir, "chart_payloads")
+    catalog = read_catalog(spark, tiny_dir)
+    fc = FetchConfig(start=date(2026, 3, 1), end=date(2026, 4, 19))
+    first = backfill(spark, index, payloads, catalog, fc, str(tmp_path / "land"), str(tmp_path / "raw")).count()
+    rows = backfill(spark, index, payloads, catalog, fc, str(tmp_path / "land"), str(tmp_path / "raw"))
+    assert first > 0 and rows.count() == 2 * first
+    cols = ["filter_id", "region", "timestamp_ms", "mwh"]
+    assert sorted(tuple(r) for r in clean_series(rows).select(*cols).collect()) == \
+        sorted(tuple(r) for r in clean_series(rows.dropDuplicates()).select(*cols).collect())
