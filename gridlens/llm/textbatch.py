@@ -15,8 +15,8 @@ import pyarrow as pa
 
 CHUNK_BYTES = 4 << 20
 
-_BLANK = np.zeros(256, dtype=bool)
-_BLANK[[9, 10, 11, 12, 13, 32]] = True
+BLANKS = np.zeros(256, dtype=bool)
+BLANKS[[9, 10, 11, 12, 13, 32]] = True
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_VALUES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -103,11 +103,14 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Find and hash all words; ``lower`` folds A-Z before hashing."""
+def split_words(texts: pa.Array, lower: bool = False, separators: np.ndarray = BLANKS) -> Words:
+    """Find and hash all words; ``lower`` folds A-Z before hashing.
+
+    ``separators`` marks the byte values that words don't hold.
+    """
     text = TextBytes.of(texts)
     inside = np.zeros(len(text.data) + 2, dtype=bool)
-    np.logical_not(_BLANK[text.data], out=inside[1:-1])
+    np.logical_not(separators[text.data], out=inside[1:-1])
     breaks = np.zeros(len(text.data) + 1, dtype=bool)
     breaks[text.offsets] = True
     start = np.flatnonzero(inside[1:] & (~inside[:-1] | breaks))
