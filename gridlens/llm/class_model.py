@@ -66,7 +66,7 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _spelling_classes(words: Words) -> np.ndarray:
-    tails = SpanHasher(words.text.data, lower=True)(np.maximum(words.end - 2, words.start), words.end)
+    tails = SpanHasher.of_bytes(words.text.data, lower=True)(np.maximum(words.end - 2, words.start), words.end)
     return (tails % np.uint64(CLASSES)).astype(np.int32)
 
 

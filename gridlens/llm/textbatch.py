@@ -69,13 +69,16 @@ class TextBytes:
 
 
 class SpanHasher:
-    """64-bit hashes of any byte spans of one buffer, from running sums."""
+    """64-bit hashes of any spans of one sequence of 64-bit values, from running sums."""
 
-    def __init__(self, data: np.ndarray, lower: bool = False):
-        values = (_LOWER_VALUES if lower else _BYTE_VALUES)[data]
-        values *= powers(_BASE, len(data))[:len(data)]
-        self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(values, out=self._sums[1:])
+    def __init__(self, values: np.ndarray):
+        self._sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * powers(_BASE, len(values))[:len(values)], out=self._sums[1:])
+
+    @classmethod
+    def of_bytes(cls, data: np.ndarray, lower: bool = False) -> SpanHasher:
+        """Hashes of byte spans; ``lower`` folds A-Z."""
+        return cls((_LOWER_VALUES if lower else _BYTE_VALUES)[data])
 
     def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         spans = self._sums[end] - self._sums[start]
@@ -116,7 +119,7 @@ def split_words(texts: pa.Array, lower: bool = False, separators: np.ndarray = B
     start = np.flatnonzero(inside[1:] & (~inside[:-1] | breaks))
     end = np.flatnonzero(inside[:-1] & (~inside[1:] | breaks))
     first = np.searchsorted(start, text.offsets)
-    return Words(text, start, end, first, SpanHasher(text.data, lower)(start, end))
+    return Words(text, start, end, first, SpanHasher.of_bytes(text.data, lower)(start, end))
 
 
 def chunks(batches: Iterable[pa.RecordBatch], column: str = "text",

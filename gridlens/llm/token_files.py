@@ -69,7 +69,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str) -> None:
         for part, batch in enumerate(chunks(batches)):
             text = TextBytes.of(batch["text"])
             start, end, first = split_units(text)
-            ids, counts = cache.lookup(text.data, start, end, SpanHasher(text.data)(start, end))
+            ids, counts = cache.lookup(text.data, start, end, SpanHasher.of_bytes(text.data)(start, end))
             bounds = per_text(counts, first)
             ids = np.insert(ids, bounds[1:], END_ID)
             words, blocks = simple8b.pack(ids)

@@ -42,7 +42,7 @@ def held_out(doc_id: int | None) -> bool:
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each word and its leading spans (0 where a word is shorter), and text bounds."""
     words = split_words(texts, lower=True, separators=_SEPARATORS)
-    hasher = SpanHasher(words.text.data, lower=True)
+    hasher = SpanHasher.of_bytes(words.text.data, lower=True)
     out = np.zeros((len(words.start), 1 + len(SPANS)), np.uint64)
     out[:, 0] = words.hashes
     for i, size in enumerate(SPANS, 1):
