@@ -91,13 +91,14 @@ def _links(docs: DataFrame, stars: DataFrame, similarity_percent: int) -> DataFr
              .select("centre", "member", "own", F.least("own", "other").alias("low"),
                      F.greatest("own", "other").alias("high")))
     members = stars.select(F.col("member").alias("doc_id")).distinct()
-    sets = (docs.select("doc_id", "text").join(members, "doc_id")
+    # Members grow with the corpus, so neither join may broadcast them.
+    sets = (docs.select("doc_id", "text").join(members.hint("merge"), "doc_id")
             .mapInArrow(_full_sets, "member long, items binary"))
 
     def compare(table: pa.Table) -> pa.Table:
         return _compare(table, similarity_percent)
 
-    return (dealt.join(sets, "member").groupBy("centre", "low", "high")
+    return (dealt.hint("merge").join(sets, "member").groupBy("centre", "low", "high")
             .applyInArrow(compare, _LINKS))
 
 
@@ -147,6 +148,15 @@ def _compare(table: pa.Table, similarity_percent: int) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
+def keep_one_per_group(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that stand for their group of near duplicates, with all columns.
+
+    Of rows that share the kept doc_id all stay.
+    """
+    dropped = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
+    return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of the ``documents`` table of a data folder."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
