@@ -7,6 +7,7 @@ each of its leading character spans, which also cover words never seen before.
 
 from __future__ import annotations
 
+import pickle
 import zlib
 from collections.abc import Iterator
 
@@ -64,39 +65,56 @@ def _windows(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 class ToxicityModel:
     """Evidence tables, the trained network, and weights that join window scores."""
 
-    def __init__(self, texts: list[str | None], labels: np.ndarray):
-        features, first = _features(pa.array(texts, pa.string()))
-        doc = np.repeat(np.arange(len(texts)), np.diff(first))
+    def __init__(self, texts: pa.Array, labels: np.ndarray):
+        self._network, self._weights = GatedNetwork(1 + len(SPANS)), np.array([0.0, 1.0, 0.0])
+        self._index, self._values = HashIndex(), np.zeros(1, np.float32)
+        batches = list(chunks([pa.record_batch({"text": texts})]))
+        if not batches:
+            return
+        sizes = [batch.num_rows for batch in batches]
+        marks = np.split(labels.astype(bool), np.cumsum(sizes)[:-1])
+        half = [np.arange(n) % 2 == 1 for n in sizes]
+        everything = [np.ones(n, bool) for n in sizes]
         # The network learns on evidence from the other half of the texts, as new texts have it.
-        half = np.arange(len(texts)) % 2
-        evidence = np.zeros(features.shape, np.float32)
-        for side in (0, 1):
-            self._learn_evidence(features[half[doc] == side], doc[half[doc] == side], labels, half == side)
-            evidence[half[doc] != side] = self._evidence(features[half[doc] != side])
+        tables = []
+        for other in (half, [~h for h in half]):
+            self._learn_evidence(batches, marks, other)
+            tables.append((self._index, self._values))
+        evidence, bounds = [], [np.zeros(1, np.int64)]
+        for batch, odd in zip(batches, half):
+            features, first = _features(batch["text"])
+            own = np.repeat(odd, np.diff(first))
+            seen = np.zeros(features.shape, np.float32)
+            for (self._index, self._values), rows in zip(tables, (~own, own)):
+                seen[rows] = self._evidence(features[rows])
+            evidence.append(seen)
+            bounds.append(first[1:] + bounds[-1][-1])
+        seen, first = np.concatenate(evidence), np.concatenate(bounds)
         start, length, owner = _windows(first)
-        telling = np.flatnonzero(self._any(evidence, start, length))
+        telling = np.flatnonzero(self._any(seen, start, length))
         if len(telling) > MAX_TRAINING_WINDOWS:
             telling = np.random.default_rng(3).choice(telling, MAX_TRAINING_WINDOWS, replace=False)
-        self._network = GatedNetwork(features.shape[1])
-        self._weights = np.array([0.0, 1.0, 0.0])
         if len(telling):
-            self._network.fit(self._sequences(evidence, start[telling], length[telling]), length[telling],
+            self._network.fit(self._sequences(seen, start[telling], length[telling]), length[telling],
                               labels[owner[telling]].astype(np.float32), TRAINING_STEPS)
-        self._weights = _fit_logistic(self._joined(evidence, first), labels)
-        self._learn_evidence(features, doc, labels, np.ones(len(texts), bool))
+        self._weights = _fit_logistic(self._joined(seen, first), labels)
+        self._learn_evidence(batches, marks, everything)
 
-    def _learn_evidence(self, features: np.ndarray, doc: np.ndarray, labels: np.ndarray, used: np.ndarray) -> None:
+    def _learn_evidence(self, batches: list[pa.RecordBatch], marks: list[np.ndarray], used: list[np.ndarray]) -> None:
         """Keep the log-odds of features that clearly tell toxic from clean texts."""
-        keys = features.ravel()
-        pairs = np.stack([keys, np.repeat(doc, features.shape[1]).astype(np.uint64)], 1)[keys != 0]
-        pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
-        pairs = pairs[np.any(np.diff(pairs, axis=0, prepend=pairs[:1] + np.uint64(1)) != 0, axis=1)]
-        found, at, texts = np.unique(pairs[:, 0], return_index=True, return_counts=True)
-        marks = labels[pairs[:, 1].astype(np.int64)].astype(np.int64)
-        toxic = np.add.reduceat(marks, at) if len(at) else np.zeros(0)
-        n_toxic, n_clean = labels[used].sum(), (1 - labels[used]).sum()
-        odds = np.log((toxic + 0.5) / (n_toxic + 1)) - np.log((texts - toxic + 0.5) / (n_clean + 1))
-        kept = (texts >= MIN_TEXTS) & (np.abs(odds) >= MIN_EVIDENCE)
+        keys: dict[bool, list[np.ndarray]] = {False: [], True: []}
+        for batch, toxic, mine in zip(batches, marks, used):
+            features, first = _features(batch["text"])
+            for i in np.flatnonzero(mine):
+                keys[bool(toxic[i])].append(np.unique(features[first[i]:first[i + 1]]))
+        counts = {kind: np.unique(np.concatenate([np.zeros(0, np.uint64), *own]), return_counts=True)
+                  for kind, own in keys.items()}
+        found = np.union1d(counts[False][0], counts[True][0])
+        clean, toxic = np.zeros(len(found)), np.zeros(len(found))
+        clean[np.searchsorted(found, counts[False][0])] = counts[False][1]
+        toxic[np.searchsorted(found, counts[True][0])] = counts[True][1]
+        odds = (np.log((toxic + 0.5) / (len(keys[True]) + 1)) - np.log((clean + 0.5) / (len(keys[False]) + 1)))
+        kept = (clean + toxic >= MIN_TEXTS) & (np.abs(odds) >= MIN_EVIDENCE) & (found != 0)
         self._index = HashIndex()
         self._index.add(found[kept])
         self._values = np.append(odds[kept], 0).astype(np.float32)
@@ -167,8 +185,17 @@ def train_model(docs: DataFrame, labels: DataFrame, sample_per_class: int = SAMP
     picked = [known.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_per_class)
               for kind in (0, 1)]
     sample = (docs.select("doc_id", "text").join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id")
-              .dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id"))
-    return ToxicityModel(sample["text"].to_pylist(), sample["toxic"].to_numpy().astype(np.int64))
+              .dropDuplicates(["doc_id"]))
+    # The sample is bounded, so one task can train; if its executor is lost, another repeats it.
+    trained = sample.repartition(1).mapInArrow(_train, "model binary").first()
+    return pickle.loads(trained[0]) if trained else ToxicityModel(pa.array([], pa.string()), np.zeros(0))
+
+
+def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "toxic": pa.int32()})
+    sample = pa.Table.from_batches([b.select(schema.names).cast(schema) for b in batches], schema).sort_by("doc_id")
+    model = ToxicityModel(sample["text"].combine_chunks(), sample["toxic"].to_numpy().astype(np.int64))
+    yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
