@@ -1,24 +1,10 @@
-"""Joins against small dimensions, broadcast only behind a size check."""
+"""Joins against dimensions.  Spark broadcasts a side by its measured size."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest dimension that is shipped whole to every task.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it is proven small, else ``df`` for a shuffle join."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
 def enrich(facts: DataFrame, dim: DataFrame, on: Sequence[str] | str,
@@ -28,4 +14,4 @@ def enrich(facts: DataFrame, dim: DataFrame, on: Sequence[str] | str,
     Unmatched facts keep null attributes and a key listed n times in the dimension
     yields n rows, as a plain left join does.
     """
-    return facts.join(sized_broadcast(dim), on=on, how=how)
+    return facts.join(dim, on=on, how=how)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from gridlens.config import DEFAULT_CONFIG, MarketConfig
 from gridlens.functions.time import day_hours, local_date
-from gridlens.operators.joins import sized_broadcast
 from gridlens.operators.labels import in_analysis_range, period_label, window_label
 from gridlens.plans.sql_parts import CLEAN_SERIES_CTE, local_day
 from gridlens.plans.marts import clean_for
@@ -65,7 +64,7 @@ def daily_gaps(clean: DataFrame, catalog: DataFrame, start: date, end: date,
     present = (clean.where((F.col("region") == F.lit(region))
                            & F.col("date").between(F.lit(start), F.lit(end)))
                .select("filter_id", "date").distinct()
-               .join(sized_broadcast(codes), "filter_id", "left_semi"))
+               .join(codes, "filter_id", "left_semi"))
     sentinels = codes.select("filter_id", F.explode(F.array(
         F.date_sub(F.lit(start), 1), F.date_add(F.lit(end), 1))).alias("date"))
     # One partition per code holds at most the range's dates plus two.

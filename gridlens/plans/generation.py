@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridlens.config import DEFAULT_CONFIG, MarketConfig
 from gridlens.functions.numeric import zero_safe_divide
-from gridlens.operators.joins import enrich, sized_broadcast
+from gridlens.operators.joins import enrich
 from gridlens.operators.labels import COMPARISON_WINDOWS, in_analysis_range, window_label
 from gridlens.plans.marts import clean_for, generation_facts_from
 from gridlens.plans.sql_parts import CLEAN_SERIES_CTE, GENERATION_FACTS_CTE
@@ -48,7 +48,7 @@ def renewable_share_daily(clean: DataFrame, catalog: DataFrame,
     """Daily renewable share of home-region generation, from daily-resolution data."""
     gen_codes = catalog.where(_is_generation()).select("filter_id", "category")
     rows = (home_daily(clean, cfg).where(in_analysis_range(F.col("date"), cfg))
-            .join(sized_broadcast(gen_codes), "filter_id", "inner"))
+            .join(gen_codes, "filter_id", "inner"))
     renewable = F.col("category") == "generation_renewable"
     return (rows.groupBy("date")
             .agg(F.sum("mwh").alias("generation_mwh"),
@@ -89,7 +89,7 @@ def generation_anomalies(clean: DataFrame, catalog: DataFrame, lookback: int = 3
     days; the current row excluded).  One partition per code holds one row per date.
     """
     codes = catalog.where(F.col("category") != "price").select("filter_id")
-    rows = home_daily(clean, cfg).join(sized_broadcast(codes), "filter_id", "left_semi")
+    rows = home_daily(clean, cfg).join(codes, "filter_id", "left_semi")
     frame = Window.partitionBy("filter_id").orderBy("date", "timestamp_ms").rowsBetween(-lookback, -1)
     base = (rows.withColumn("baseline_mean", F.avg("mwh").over(frame))
             .withColumn("baseline_sd", F.stddev_samp("mwh").over(frame))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from gridlens.config import DEFAULT_CONFIG, MarketConfig
 from gridlens.functions.time import local_hour
-from gridlens.operators.joins import sized_broadcast
 from gridlens.operators.labels import (
     COMPARISON_WINDOWS, in_analysis_range, in_comparison_windows, period_label, window_label,
 )
@@ -25,7 +24,7 @@ def _neg():
 def price_rows(clean: DataFrame, catalog: DataFrame) -> DataFrame:
     """Clean rows of the catalog's price series."""
     codes = catalog.where(F.col("category") == "price").select("filter_id")
-    return clean.join(sized_broadcast(codes), "filter_id", "left_semi")
+    return clean.join(codes, "filter_id", "left_semi")
 
 
 def daily_price_stats(clean: DataFrame, catalog: DataFrame) -> DataFrame:

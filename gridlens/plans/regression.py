@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlens.config import DEFAULT_CONFIG, MarketConfig
-from gridlens.operators.joins import sized_broadcast
 from gridlens.operators.labels import COMPARISON_WINDOWS, window_label
 from gridlens.plans.marts import clean_for, daily_markets, price_facts
 from gridlens.sources.tables import read_catalog
@@ -30,7 +29,7 @@ def training_days(clean: DataFrame, catalog: DataFrame, prices: DataFrame,
     """
     cats = catalog.select("filter_id", "category")
     rows = (clean.where((F.col("resolution") == "day") & (F.col("region") == F.lit(cfg.home_region)))
-            .join(sized_broadcast(cats), "filter_id", "left"))
+            .join(cats, "filter_id", "left"))
     is_load = F.col("filter_id") == F.lit(cfg.load_code)
     fossil = F.col("category") == "generation_fossil"
     renewable = F.col("category") == "generation_renewable"

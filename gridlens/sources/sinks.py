@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from gridlens.schemas import RAW_COLUMNS
 
+#: Types of the columns that tables are partitioned by.
+PARTITION_TYPES = {"year": "bigint", "filter_id": "bigint"}
+
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 cluster_by: Sequence[str] = (), dynamic: bool = False) -> None:
@@ -54,8 +57,12 @@ def append_raw(df: DataFrame, path: str) -> dict:
 
 
 def read_back(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read a written table with its columns in the given order."""
-    return spark.read.parquet(path).select(*columns)
+    """Read a written table with its columns in the given order.
+
+    Spark guesses the types of partition columns; they come back as they were written.
+    """
+    return spark.read.parquet(path).select(
+        *(F.col(c).cast(PARTITION_TYPES[c]).alias(c) if c in PARTITION_TYPES else c for c in columns))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

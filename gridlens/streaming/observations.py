@@ -11,7 +11,7 @@ from gridlens.plans.sql_parts import CLEAN_SERIES_CTE
 from gridlens.schemas import RAW_SCHEMA
 from gridlens.session import run_dir
 from gridlens.sources.keyed import LatestValues, event_year, read_touched, rewrite_partitions
-from gridlens.sources.sinks import path_exists
+from gridlens.sources.sinks import path_exists, read_back
 
 DAILY_PRICE_COLUMNS = ["filter_id", "region", "date", "avg_price", "n"]
 
@@ -109,7 +109,7 @@ def read_daily_prices(spark: SparkSession, root: str) -> DataFrame:
     path = f"{root}/daily_prices"
     if not path_exists(spark, path):
         return spark.createDataFrame([], "filter_id bigint, region string, date date, avg_price double, n bigint")
-    return spark.read.parquet(path).select(*DAILY_PRICE_COLUMNS)
+    return read_back(spark, path, DAILY_PRICE_COLUMNS)
 
 
 # Jobs over a folder of stored tables: the observations file is streamed as it lies.

@@ -189,13 +189,34 @@ def test_as_of_ignores_later_corrections(spark):
 def test_replayed_fetch_adds_rows_but_not_clean_values(spark, tiny_dir, tmp_path):
     from gridlens.config import FetchConfig
     from gridlens.plans.fetch import backfill
-    from gridlens.sources.tables import read_catalog, read_table
+    from gridlens.sources.tables import read_catalog, read_raw, read_table
     index, payloads = read_table(spark, tiny_dir, "chart_index"), read_table(spark, tiny_dir, "chart_payloads")
     catalog = read_catalog(spark, tiny_dir)
     fc = FetchConfig(start=date(2026, 3, 1), end=date(2026, 4, 19))
     first = backfill(spark, index, payloads, catalog, fc, str(tmp_path / "land"), str(tmp_path / "raw")).count()
     rows = backfill(spark, index, payloads, catalog, fc, str(tmp_path / "land"), str(tmp_path / "raw"))
-    assert first > 0 and rows.count() == 2 * first
+    assert first > 0 and rows.count() == first
+    rows = read_raw(spark, str(tmp_path / "raw"))
+    assert rows.count() == 2 * first
     cols = ["filter_id", "region", "timestamp_ms", "mwh"]
     assert sorted(tuple(r) for r in clean_series(rows).select(*cols).collect()) == \
         sorted(tuple(r) for r in clean_series(rows.dropDuplicates()).select(*cols).collect())
+
+
+def test_landing_keeps_every_row_when_the_session_limits_file_sizes(spark, tmp_path):
+    from gridlens.sources.landing import read_landing_files, write_landing
+    at = datetime(2024, 3, 2, 12, tzinfo=timezone.utc)
+    rows = spark.createDataFrame(
+        [(1, "DE", "day", 1709251200000 + i, float(i), date(2024, 3, 2), at) for i in range(5)], RAW_SCHEMA)
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 2)
+    try:
+        landed = write_landing(spark, rows, str(tmp_path / "land"), date(2024, 3, 1), date(2024, 3, 1))
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    assert len(landed) == 1 and read_landing_files(spark, landed).count() == 5
+
+
+def test_fact_tables_keep_their_declared_types(spark, tiny_dir):
+    from gridlens.plans.refresh import generation_facts_job, price_facts_job
+    for job in (generation_facts_job, price_facts_job):
+        assert dict(job(spark, tiny_dir).dtypes)["year"] == "bigint"
