@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
 
 from gridlens.llm import simple8b
-from gridlens.llm.textbatch import SpanHasher, TextBytes, chunks
+from gridlens.llm.textbatch import SpanHasher, TextBytes, chunks, ragged
 from gridlens.llm.token_cache import TokenCache, per_text
 from gridlens.session import run_dir
 from gridlens.sources.tables import read_table
 
 END_ID = 0
+#: How byte-level vocabularies write a space.
+SPACE = "\u0120"
 FILE_SCHEMA = "shard int, part int, doc_ids binary, lengths binary, missing_ids binary, blocks binary, words binary"
 _DOCS = "shard int, part int, place int, doc_id long, n_tokens long, ids_crc32 long"
 
@@ -42,6 +44,38 @@ def split_units(text: TextBytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return start, np.append(start[1:], n), np.searchsorted(start, text.offsets)
 
 
+def _unit_encoder(tokenizer: Tokenizer) -> Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]:
+    """A function that returns the ids of all units in a row and the number of each unit's ids.
+
+    Most units are a space and a word.  Joined, they stay apart, and only their first ids
+    start with a space; so many of them go through one call.
+    """
+    vocabulary = tokenizer.get_vocab(with_added_tokens=True)
+    leads = np.zeros(max(vocabulary.values()) + 1, bool)
+    leads[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
+
+    def encoded(texts: list[bytes]) -> list[np.ndarray]:
+        found = tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
+        return [np.array(e.ids, np.uint32) for e in found]
+
+    def encode(units: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        plain = np.array([u[:1] == b" " and u.count(b" ") == 1 for u in units], bool)
+        words = [u for u, joined in zip(units, plain) if joined]
+        others = encoded([u for u, joined in zip(units, plain) if not joined])
+        joined = encoded([b"".join(words[i:i + 2000]) for i in range(0, len(words), 2000)])
+        ids = np.concatenate([np.zeros(0, np.uint32), *joined])
+        first = np.flatnonzero(leads[ids])
+        counts = np.zeros(len(units), np.int64)
+        counts[plain] = np.diff(np.append(first, len(ids)))
+        counts[~plain] = [len(x) for x in others]
+        start = np.zeros(len(units), np.int64)
+        start[plain] = first
+        start[~plain] = len(ids) + np.cumsum(counts[~plain]) - counts[~plain]
+        return ragged(np.concatenate([ids, *others]), start, counts), counts
+
+    return encode
+
+
 def write_token_files(docs: DataFrame, tokenizer_file: str, path: str) -> None:
     """Encode every text of ``docs`` and write all ids to ``path`` in ascending doc_id order.
 
@@ -58,13 +92,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str) -> None:
         tokenizer.no_truncation()
         tokenizer.no_padding()
 
-        def new_units(units: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-            found = [e.ids for e in tokenizer.encode_batch_fast([u.decode() for u in units],
-                                                                add_special_tokens=False)]
-            counts = np.array([len(ids) for ids in found], np.int64)
-            return np.fromiter((i for ids in found for i in ids), np.uint32, int(counts.sum())), counts
-
-        cache = TokenCache(new_units)
+        encode_units = _unit_encoder(tokenizer)
+        cache = TokenCache(encode_units)
         shard = TaskContext.get().partitionId()
         for part, batch in enumerate(chunks(batches)):
             text = TextBytes.of(batch["text"])
