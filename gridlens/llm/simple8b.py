@@ -17,11 +17,35 @@ ESCAPE = len(COUNTS)
 
 
 def _bits(values: np.ndarray) -> np.ndarray:
-    bits = np.zeros(len(values), np.int64)
-    for step in (32, 16, 8, 4, 2, 1):
-        large = values >> bits.astype(np.uint64) >= np.uint64(1 << step)
-        bits[large] += step
-    return bits + (values > 0)
+    """The number of bits of each value, from its exponent as a float."""
+    bits = np.maximum((values.astype(np.float64).view(np.int64) >> 52) - 1022, 0)
+    # Values that a float rounds may have come out one bit too wide.
+    rounded = np.flatnonzero(bits > 53)
+    bits[rounded] -= values[rounded] >> (bits[rounded] - 1).astype(np.uint64) == 0
+    return bits.astype(np.uint8)
+
+
+def _selectors(bits: np.ndarray) -> np.ndarray:
+    """The selector that takes the most values at each position of each block.
+
+    ``bits`` has a row for each block.  Values after a block's end count as zeros.
+    """
+    reach = int(COUNTS[0])
+    padded = np.pad(bits, ((0, 0), (0, reach)))
+    selector = np.full(bits.shape, ESCAPE, np.uint8)
+    # The widest value among the next ``span`` ones; spans double as counts grow.
+    widest, span = padded, 1
+    for s in range(len(COUNTS) - 1, -1, -1):
+        count = int(COUNTS[s])
+        while span * 2 <= count:
+            widest = np.maximum(widest[:, :-span], widest[:, span:])
+            span *= 2
+        last = count - span
+        fits = np.maximum(widest[:, :BLOCK], widest[:, last:last + BLOCK]) <= WIDTHS[s]
+        if not fits.any():
+            break
+        selector[fits] = s
+    return selector
 
 
 def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -29,15 +53,10 @@ def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     values = values.astype(np.uint64)
     n = len(values)
     blocks = -(-n // BLOCK)
-    bits = np.concatenate([_bits(values), np.zeros(blocks * BLOCK - n, np.int64)])
+    bits = np.zeros(blocks * BLOCK, np.uint8)
+    bits[:n] = _bits(values)
     padded = np.concatenate([values, np.zeros(blocks * BLOCK - n + 60, np.uint64)])
-    where = np.arange(len(bits))
-    selector = np.full(len(bits), ESCAPE)
-    for s in range(len(COUNTS) - 1, -1, -1):
-        # The first value at or after each position that is too wide for this selector.
-        wide = np.where(bits > WIDTHS[s], where, len(bits) + 60)
-        wide = np.minimum.accumulate(wide[::-1])[::-1]
-        selector[wide - where >= np.minimum(COUNTS[s], BLOCK - where % BLOCK)] = s
+    selector = _selectors(bits.reshape(blocks, BLOCK)).ravel()
     taken = np.append(COUNTS, 1)[selector]
     at = np.arange(blocks) * BLOCK
     ends = at + BLOCK
