@@ -10,7 +10,7 @@ from gridlens.functions.time import local_date
 from gridlens.plans.sql_parts import CLEAN_SERIES_CTE
 from gridlens.schemas import RAW_SCHEMA
 from gridlens.session import run_dir
-from gridlens.sources.keyed import LatestValues, event_year, read_touched, rewrite_partitions
+from gridlens.sources.keyed import LatestValues, event_year, rewrite_partitions
 from gridlens.sources.sinks import path_exists, read_back
 
 DAILY_PRICE_COLUMNS = ["filter_id", "region", "date", "avg_price", "n"]
@@ -91,7 +91,7 @@ def stream_daily_prices(rows: DataFrame, root: str, checkpoint: str,
             y = F.col("event_year")
             return touched.select("filter_id", F.explode(F.sequence(y - k, y + k)).alias("event_year")).distinct()
 
-        stored = read_touched(spark, latest.path, latest.schema, around(2), ["filter_id", "event_year"])
+        stored = latest.read(touched=around(2))
         years = around(1).withColumnRenamed("event_year", "year")
         daily = (stored.withColumn("date", local_date("timestamp_ms", cfg.timezone))
                  .withColumn("year", F.year("date"))

@@ -11,7 +11,7 @@ from gridlens.plans.landing_jobs import quarantine_load
 from gridlens.plans.staging import clean_series
 from gridlens.schemas import RAW_COLUMNS, RAW_SCHEMA
 from gridlens.sources.keyed import LatestValues
-from gridlens.sources.landing import read_landing_lines
+from gridlens.sources.landing import parse_lines, read_landing_lines
 from gridlens.streaming.landing import ingest_landing, read_quarantine, read_stream_raw
 from gridlens.streaming.observations import (
     raw_stream, read_daily_prices, stream_daily_prices, stream_latest_values, stream_load_counts,
@@ -165,3 +165,21 @@ def test_landing_round_trip_keeps_nulls_and_microseconds(spark, tmp_path, tz):
     assert collect_sorted(back, RAW_COLUMNS) == collect_sorted(rows, RAW_COLUMNS)
     again = write_landing(spark, rows.where("filter_id = 318"), root, date(2024, 1, 1), date(2024, 1, 1))
     assert len(again) == 1 and read_landing_files(spark, [root + "/raw"], root).count() == 2
+
+
+@pytest.mark.parametrize("given, broken", [
+    ("+00:00", ""), ('"2024-01-02",', '"2024",'), ('"12.5"', "true"), ("1704067200000", "1704067200000.5"),
+    ('"DE"', "5"), ('"hour"', "true"), ("7710", "[7710]"), ('"2024-01-02",', '"2024-02-30",'),
+])
+def test_lines_with_values_of_another_form_are_set_aside(spark, given, broken):
+    rows = [("f", 1, GOOD.replace(given, broken, 1))]
+    parsed = parse_lines(spark.createDataFrame(rows, "file_path string, line_no long, line string"))
+    assert [r.reason for r in parsed.collect()] == ["bad_type"]
+
+
+def test_quoted_numbers_still_load(spark):
+    quoted = GOOD.replace("7710", '"7710"').replace("1704067200000", '"1704067200000"')
+    rows = [("f", 1, quoted), ("f", 2, NULL_VALUE)]
+    parsed = parse_lines(spark.createDataFrame(rows, "file_path string, line_no long, line string"))
+    got = {r.line_no: (r.reason, r.filter_id, r.timestamp_ms, r.value, r.region) for r in parsed.collect()}
+    assert got == {1: (None, 7710, 1704067200000, 12.5, "DE"), 2: (None, 7710, 1704067200000, None, "DE")}
