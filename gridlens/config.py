@@ -85,6 +85,14 @@ class FetchConfig:
     end: date = date(2026, 4, 19)
     run_at: datetime = datetime(2026, 4, 20, 12, 0, 0, tzinfo=timezone.utc)
     codes: tuple[int, ...] | None = None  # None selects every catalog code
+    timezone: str = "UTC"  # whose days ``start`` and ``end`` are
+
+    @classmethod
+    def yesterday(cls, run_at: datetime | None = None, **others) -> FetchConfig:
+        """A run at ``run_at`` (by default now) that fetches the UTC day before it."""
+        run_at = run_at or datetime.now(timezone.utc)
+        day = run_at.astimezone(timezone.utc).date() - timedelta(days=1)
+        return cls(**{"start": day, "end": day, "run_at": run_at} | others)
 
     @property
     def run_date(self) -> date:
