@@ -21,7 +21,7 @@ from gridlens.sources.tables import read_table
 END_ID = 0
 #: How byte-level vocabularies write a space.
 SPACE = "\u0120"
-FILE_SCHEMA = "shard int, part int, doc_ids binary, lengths binary, missing_ids binary, blocks binary, words binary"
+FILE_SCHEMA = "shard int, part int, n_ids long, doc_ids binary, lengths binary, missing_ids binary, blocks binary, words binary"
 _DOCS = "shard int, part int, place int, doc_id long, n_tokens long, ids_crc32 long"
 
 _BLANK_OR_WIDE = np.zeros(256, bool)
@@ -83,7 +83,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str) -> None:
     followed by ``END_ID``; a null text counts as empty.  Rows with equal doc_ids are ordered
     by text, rows without one come first.  Each row of the Parquet files at ``path`` holds the
     ids of consecutive documents as Simple-8b words, the blocks' offsets, and the documents'
-    ids and lengths; ``shard`` and ``part`` number the rows in order.
+    ids and lengths; ``shard`` and ``part`` number the rows in order, and ``n_ids``
+    counts a row's ids.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,9 +107,9 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str) -> None:
             columns = [doc_ids.fill_null(0).to_numpy(), np.diff(bounds) + 1,
                        doc_ids.is_null().to_numpy(zero_copy_only=False), blocks, words]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([shard], pa.int32()), pa.array([part], pa.int32()),
+                [pa.array([shard], pa.int32()), pa.array([part], pa.int32()), pa.array([len(ids)], pa.int64()),
                  *(pa.array([c.tobytes()], pa.binary()) for c in columns)],
-                ["shard", "part", "doc_ids", "lengths", "missing_ids", "blocks", "words"])
+                ["shard", "part", "n_ids", "doc_ids", "lengths", "missing_ids", "blocks", "words"])
 
     (docs.select("doc_id", "text").repartitionByRange("doc_id", F.xxhash64("text"))
      .sortWithinPartitions("doc_id", F.xxhash64("text")).mapInArrow(encode, FILE_SCHEMA).write.parquet(path))
@@ -136,11 +137,12 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                      pa.array(np.arange(n, dtype=np.int32)), doc_ids, pa.array(lengths), pa.array(crc, pa.int64())],
                     ["shard", "part", "place", "doc_id", "n_tokens", "ids_crc32"])
 
-    docs = spark.read.schema(FILE_SCHEMA).parquet(path).mapInArrow(read, _DOCS)
+    files = spark.read.schema(FILE_SCHEMA).parquet(path)
+    docs = files.mapInArrow(read, _DOCS)
     within = Window.partitionBy("shard").orderBy("part", "place")
     docs = docs.withColumn("before", F.sum("n_tokens").over(within) - F.col("n_tokens"))
     # One row per shard, so this window without a partition stays small.
-    shards = (docs.groupBy("shard").agg(F.sum("n_tokens").alias("ids"))
+    shards = (files.groupBy("shard").agg(F.sum("n_ids").alias("ids"))
               .withColumn("base", F.sum("ids").over(Window.orderBy("shard")) - F.col("ids")).drop("ids"))
     return docs.join(shards, "shard").select(
         "doc_id", (F.col("base") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
