@@ -97,7 +97,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                .where("last > owner").drop("last"))
     single = windows.join(earlier, ["anchor", "body"]).where("doc_id > owner").select(
         *document, F.struct("first", (F.col("first") + WINDOW_WORDS).alias("end")).alias("span"))
-    return whole.unionByName(single).groupBy(*document).agg(F.collect_set("span").alias("spans"))
+    spans = whole.unionByName(single).groupBy(*document).agg(F.collect_set("span").alias("spans"))
+    # Stored, so that the windows' shuffles are gone before the texts are shuffled.
+    return stored(spans, "spans")
 
 
 def _with_spans(docs: DataFrame) -> DataFrame:
