@@ -9,7 +9,7 @@ from gridlens.config import DEFAULT_CONFIG, MarketConfig
 from gridlens.functions.numeric import zero_safe_divide
 from gridlens.operators.joins import enrich
 from gridlens.operators.labels import COMPARISON_WINDOWS, in_analysis_range, window_label
-from gridlens.plans.marts import clean_for, generation_facts_from
+from gridlens.plans.marts import clean_for, compared_generation_from, generation_facts_from
 from gridlens.plans.sql_parts import CLEAN_SERIES_CTE, GENERATION_FACTS_CTE
 from gridlens.sources.tables import read_catalog
 
@@ -142,7 +142,7 @@ def residual_load_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seasonal_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return seasonal_profile(generation_facts_from(spark, data_dir))
+    return seasonal_profile(compared_generation_from(spark, data_dir))
 
 
 def generation_anomalies_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,7 +246,7 @@ def mix_shift_by_category(facts: DataFrame) -> DataFrame:
 
 
 def mix_shift_by_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mix_shift_by_category(generation_facts_from(spark, data_dir))
+    return mix_shift_by_category(compared_generation_from(spark, data_dir))
 
 
 MIX_SHIFT_BY_CATEGORY_SQL = f"""

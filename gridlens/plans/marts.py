@@ -192,20 +192,36 @@ def clean_for(spark: SparkSession, data_dir: str, cfg: MarketConfig = DEFAULT_CO
     return clean_series(raw, cfg)
 
 
-def generation_facts_from(spark: SparkSession, data_dir: str,
-                          cfg: MarketConfig = DEFAULT_CONFIG) -> DataFrame:
-    clean = clean_for(spark, data_dir, cfg, cfg.analysis_start, cfg.analysis_end)
+def generation_facts_from(spark: SparkSession, data_dir: str, cfg: MarketConfig = DEFAULT_CONFIG,
+                          start: date | None = None, end: date | None = None) -> DataFrame:
+    """Generation facts of the stored observations.
+
+    Callers that go on to filter a shorter range than the analysis pass it as ``start`` and
+    ``end``: the scan then skips other dates, but may let a day or two beyond them through.
+    """
+    clean = clean_for(spark, data_dir, cfg, start or cfg.analysis_start, end or cfg.analysis_end)
     return generation_facts(clean, read_catalog(spark, data_dir), cfg)
 
 
-def price_facts_from(spark: SparkSession, data_dir: str,
-                     cfg: MarketConfig = DEFAULT_CONFIG) -> DataFrame:
-    clean = clean_for(spark, data_dir, cfg, cfg.analysis_start, cfg.analysis_end)
+def price_facts_from(spark: SparkSession, data_dir: str, cfg: MarketConfig = DEFAULT_CONFIG,
+                     start: date | None = None, end: date | None = None) -> DataFrame:
+    """Price facts of the stored observations.
+
+    Callers that go on to filter a shorter range than the analysis pass it as ``start`` and
+    ``end``: the scan then skips other dates, but may let a day or two beyond them through.
+    """
+    clean = clean_for(spark, data_dir, cfg, start or cfg.analysis_start, end or cfg.analysis_end)
     return price_facts(clean, read_catalog(spark, data_dir), cfg)
 
 
+def compared_generation_from(spark: SparkSession, data_dir: str,
+                             cfg: MarketConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Generation facts for jobs that only use the two comparison windows."""
+    return generation_facts_from(spark, data_dir, cfg, cfg.before_start, cfg.after_end)
+
+
 def generation_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return generation_mix(generation_facts_from(spark, data_dir))
+    return generation_mix(compared_generation_from(spark, data_dir))
 
 
 def price_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,7 +233,7 @@ REPORT_START, REPORT_END = date(2023, 1, 1), date(2023, 12, 31)
 
 def source_report_job(spark: SparkSession, data_dir: str, start: date = REPORT_START,
                       end: date = REPORT_END) -> DataFrame:
-    return source_report(generation_facts_from(spark, data_dir), start, end)
+    return source_report(generation_facts_from(spark, data_dir, start=start, end=end), start, end)
 
 
 GENERATION_FACTS_SQL = f"WITH {CLEAN_SERIES_CTE}, {GENERATION_FACTS_CTE} SELECT * FROM generation_facts"

@@ -187,7 +187,8 @@ def peak_offpeak_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def before_after_price_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return before_after_price_summary(price_facts_from(spark, data_dir))
+    cfg = DEFAULT_CONFIG
+    return before_after_price_summary(price_facts_from(spark, data_dir, cfg, cfg.before_start, cfg.after_end))
 
 
 def top_negative_price_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
