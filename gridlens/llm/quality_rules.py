@@ -16,6 +16,8 @@ MAX_REPEATED_PERCENT = 50
 MAX_LINE_TEXTS = 10
 #: A document is depleted if its other lines hold less than this share of its characters.
 MIN_LEFT_PERCENT = 30
+#: Characters at either end of a line that an edit elsewhere in the line leaves as they are.
+END_CHARS = 20
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -85,34 +87,50 @@ def depleted_documents(docs: DataFrame, max_line_texts: int = MAX_LINE_TEXTS,
     """Ids of documents that hold little besides the stock lines of their host.
 
     Lines are compared by a hash after lower-casing and squeezing blanks.  What counts is in
-    how many different texts of a host a line stands.  Copies and light edits of one text
-    share nearly all their lines, so documents that also agree on their smallest other line
-    hash count as one text, and a line whose documents are mostly such copies isn't stock:
-    duplicates are no reason to reject every copy.
+    how many different texts of a host a line stands; equal texts count once.  Light edits of
+    one text are no reason to reject every copy, so a line isn't stock if most of its texts are
+    edited copies: texts whose lines of their own mostly begin or end like a common line.
     """
     text = F.coalesce("text", F.lit(""))
+    plain = F.transform(F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD)), lambda line: F.struct(
+        F.lower(F.trim(F.regexp_replace(line, _BLANKS, " "))).alias("plain"),
+        F.length(line).cast("long").alias("chars")))
     hashed = docs.where("doc_id is not null").select(
         "doc_id", F.coalesce("source", F.lit("")).alias("host"),
-        F.transform(F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD)),
-                    lambda line: F.struct(
-                        F.xxhash64(F.lower(F.trim(F.regexp_replace(line, _BLANKS, " ")))).alias("line"),
-                        F.length(line).cast("long").alias("chars"))).alias("lines"))
-    lowest = hashed.withColumn("low", F.array_min("lines.line")).withColumn(
-        "next", F.array_min(F.expr("filter(lines.line, x -> x <> low)")))
-    rows = (lowest.select("doc_id", "host", "low", "next", F.inline("lines"))
-            .withColumn("company", F.expr("if(line = low, coalesce(next, 0), low)"))
-            .groupBy("host", "line", "company", "doc_id").agg(F.sum("chars").alias("chars")))
-    rows = stored(rows, "lines")
-    stock = (rows.groupBy("host", "line", "company").agg(F.count("*").alias("docs"))
-             .groupBy("host", "line").agg(F.count("*").alias("texts"), F.sum("docs").alias("docs"))
-             .where((F.col("texts") > max_line_texts) & (2 * F.col("texts") > F.col("docs")))
-             .select("host", "line", F.lit(True).alias("stock")))
+        F.transform(plain, lambda line: F.struct(
+            F.xxhash64(line.plain).alias("line"),
+            F.hash(F.substring(line.plain, 1, END_CHARS)).alias("head"),
+            F.hash(F.substring(line.plain, -END_CHARS, END_CHARS)).alias("tail"),
+            line.chars.alias("chars"))).alias("lines"))
+    texts = stored(hashed.withColumn("text", F.xxhash64(F.array_sort("lines.line"))), "lines")
+    rows = texts.select("doc_id", "host", "text", F.inline("lines"))
+    common = stored(rows.groupBy("host", "line", "text").agg(F.min("head").alias("head"), F.min("tail").alias("tail"))
+                    .groupBy("host", "line").agg(F.count("*").alias("texts"), F.min("head").alias("head"),
+                                                 F.min("tail").alias("tail"))
+                    .where(F.col("texts") > max_line_texts), "common-lines")
+    stock = _without_edited_copies(rows, common, max_line_texts).withColumn("stock", F.lit(True))
     left = F.sum(F.when(F.col("stock").isNull(), F.col("chars")).otherwise(0))
     return (rows.join(stock, ["host", "line"], "left").groupBy("doc_id")
             .agg(left.alias("left"), F.sum("chars").alias("all"))
             .where(100 * F.col("left") < min_left_percent * F.col("all")).select("doc_id"))
 
 
+def _without_edited_copies(rows: DataFrame, common: DataFrame, max_line_texts: int) -> DataFrame:
+    """(host, line) of the common lines that stand in enough texts besides edited copies."""
+    heads, tails = (common.select("host", end, F.lit(True).alias(f"known_{end}")).distinct()
+                    for end in ("head", "tail"))
+    own = rows.join(common.select("host", "line"), ["host", "line"], "left_anti")
+    alike = F.coalesce("known_head", "known_tail", F.lit(False))
+    balance = F.sum(F.when(alike, F.col("chars")).otherwise(-F.col("chars")))
+    edited = (own.join(heads, ["host", "head"], "left").join(tails, ["host", "tail"], "left")
+              .groupBy("host", "text").agg(balance.alias("balance")).where("balance > 0").select("host", "text", F.lit(1).alias("copy")))
+    return (rows.join(common.select("host", "line"), ["host", "line"]).select("host", "line", "text").distinct()
+            .join(edited, ["host", "text"], "left")
+            .groupBy("host", "line").agg(F.count("*").alias("texts"), F.count("copy").alias("copies"))
+            .where((F.col("texts") - F.col("copies") > max_line_texts) & (2 * F.col("copies") < F.col("texts")))
+            .select("host", "line"))
+
+
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass every rule, with all their columns."""
     # A plain filter would be pushed below the steps that measure and repeat all of them.

@@ -106,6 +106,20 @@ def test_stock_lines_reject_only_documents_without_own_text(spark):
     assert {r.doc_id for r in verdicts.where("not kept").collect()} == set(range(15))
 
 
+@pytest.mark.parametrize("n_stock", [3, 10])
+def test_several_stock_lines_and_one_own_line(spark, n_stock):
+    stock = [text(100 * k, 20) for k in range(n_stock)]
+    pages = [(i, "\n".join([*stock, text(5000 + 10 * i, 6)]), "a") for i in range(100)]
+    # Made up: copies of one text, each with one word changed in one of its lines.
+    edited = []
+    for i in range(100):
+        lines = [text(2000 + 100 * k, 20).split() for k in range(n_stock + 1)]
+        lines[i % len(lines)][i // len(lines) % 20] = f"edit{i}"
+        edited.append((1000 + i, "\n".join(map(" ".join, lines)), "a"))
+    verdicts = quality_verdicts(spark.createDataFrame(pages + edited, "doc_id long, text string, source string"))
+    assert {r.doc_id for r in verdicts.where("not kept").collect()} == set(range(100))
+
+
 def test_packing_places_every_word_once(docs):
     places = pack_documents(docs, capacity=200).collect()
     words = Counter()
