@@ -21,6 +21,8 @@ from gridlens.llm.textbatch import chunks, mix
 from gridlens.sources.tables import read_table
 
 SIMILARITY_PERCENT = 85
+#: A corpus loses copies from this similarity up.
+KEEP_ONE_PERCENT = 80
 #: Shingles that one side of a comparison holds in memory; larger stars are dealt into parts.
 PART_SHINGLES = 400_000
 
@@ -148,12 +150,12 @@ def _compare(table: pa.Table, similarity_percent: int) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
-def keep_one_per_group(docs: DataFrame) -> DataFrame:
+def keep_one_per_group(docs: DataFrame, similarity_percent: int = KEEP_ONE_PERCENT) -> DataFrame:
     """The rows of ``docs`` that stand for their group of near duplicates, with all columns.
 
     Of rows that share the kept doc_id all stay.
     """
-    dropped = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
+    dropped = near_duplicates(docs, similarity_percent).where(~F.col("kept")).select("doc_id").distinct()
     return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -63,6 +63,14 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert 2 not in {r.doc_id for r in kept.collect()}
 
 
+def test_one_stays_of_copies_from_80_percent_up(spark):
+    # 90 of 110, 88 of 112 and 100 of 100 shingles in common with the first text.
+    rows = [(1, text(0, 104)), (2, text(10, 104)), (3, text(-12, 104)), (4, text(0, 104))]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id for r in keep_one_per_group(frame).collect()} == {1, 3}
+    assert {r.doc_id for r in keep_one_per_group(frame, 85).collect()} == {1, 2, 3}
+
+
 def test_repeated_passages_equal_window_scan(docs):
     low, expected = {}, Counter()
     for i, t, _ in ROWS:
