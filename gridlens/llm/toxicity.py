@@ -65,7 +65,7 @@ def _windows(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 class ToxicityModel:
     """Evidence tables, the trained network, and weights that join window scores."""
 
-    def __init__(self, texts: pa.Array, labels: np.ndarray):
+    def __init__(self, texts: pa.Array, labels: np.ndarray, weights: np.ndarray | None = None):
         self._network, self._weights = GatedNetwork(1 + len(SPANS)), np.array([0.0, 1.0, 0.0])
         self._index, self._values = HashIndex(), np.zeros(1, np.float32)
         batches = list(chunks([pa.record_batch({"text": texts})]))
@@ -97,7 +97,8 @@ class ToxicityModel:
         if len(telling):
             self._network.fit(self._sequences(seen, start[telling], length[telling]), length[telling],
                               labels[owner[telling]].astype(np.float32), TRAINING_STEPS)
-        self._weights = _fit_logistic(self._joined(seen, first), labels)
+        self._weights = _fit_logistic(self._joined(seen, first), labels,
+                                      np.ones(len(labels)) if weights is None else weights)
         self._learn_evidence(batches, marks, everything)
 
     def _learn_evidence(self, batches: list[pa.RecordBatch], marks: list[np.ndarray], used: list[np.ndarray]) -> None:
@@ -160,14 +161,14 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(joined @ self._weights[:2] + self._weights[2], -30, 30)))
 
 
-def _fit_logistic(x: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Weights and intercept of a logistic regression, by Newton steps."""
+def _fit_logistic(x: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Weights and intercept of a logistic regression over weighted rows, by Newton steps."""
     x = np.concatenate([x, np.ones((len(x), 1))], 1).astype(np.float64)
     w = np.zeros(3)
     for _ in range(25):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (labels - p) - 0.1 * w
-        w += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(3), slope)
+        slope = x.T @ (weights * (labels - p)) - 0.1 * w
+        w += np.linalg.solve((x * (weights * p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(3), slope)
     return w
 
 
@@ -176,25 +177,34 @@ def train_model(docs: DataFrame, labels: DataFrame, sample_per_class: int = SAMP
 
     ``labels`` needs doc_id and toxic (0 or 1).  Held-out documents are never used.  Rows
     without an id, a label or a matching document are skipped.  The sample is the same each
-    time.  Without any labelled document the model gives every text the same score.
+    time.  Its documents are weighted so that each class has its share of all labels; a score
+    thus means the same chance however many labels there are.  Without any labelled document the model gives every text the same score.
     """
     known = (labels.where("doc_id is not null and toxic is not null").groupBy("doc_id")
              .agg(F.max("toxic").cast("int").alias("toxic"))
              .where(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")),
                            F.lit(HELD_OUT_FOLDS)) != HELD_OUT_FOLD))
+    totals = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
     picked = [known.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_per_class)
               for kind in (0, 1)]
     sample = (docs.select("doc_id", "text").join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id")
               .dropDuplicates(["doc_id"]))
     # The sample is bounded, so one task can train; if its executor is lost, another repeats it.
-    trained = sample.repartition(1).mapInArrow(_train, "model binary").first()
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _train(batches, totals)
+
+    trained = sample.repartition(1).mapInArrow(train, "model binary").first()
     return pickle.loads(trained[0]) if trained else ToxicityModel(pa.array([], pa.string()), np.zeros(0))
 
 
-def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _train(batches: Iterator[pa.RecordBatch], totals: dict[int, int]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "toxic": pa.int32()})
     sample = pa.Table.from_batches([b.select(schema.names).cast(schema) for b in batches], schema).sort_by("doc_id")
-    model = ToxicityModel(sample["text"].combine_chunks(), sample["toxic"].to_numpy().astype(np.int64))
+    labels = sample["toxic"].to_numpy().astype(np.int64)
+    weights = np.array([totals.get(0, 0), totals.get(1, 0)]) / np.maximum(np.bincount(labels, minlength=2), 1)
+    weights = weights[labels]
+    model = ToxicityModel(sample["text"].combine_chunks(), labels, weights / weights.mean() if len(labels) else weights)
     yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
 
 

@@ -116,6 +116,14 @@ def test_toxicity_on_held_out_texts(spark):
     assert np.mean(tested) > 0.95
 
 
+def test_toxicity_scores_keep_the_share_of_each_class(spark):
+    # Made up: texts that say nothing about their label, one in ten of which is toxic.
+    docs = spark.createDataFrame([(i, "the same plain words") for i in range(1000)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(1000)], "doc_id long, toxic int")
+    scores = toxicity_scores(docs.limit(1), train_model(docs, labels, sample_per_class=50)).first()
+    assert scores.score == pytest.approx(0.1, abs=0.03) and not scores.predicted
+
+
 def test_chat_examples_read_back(spark):
     # Made-up turns, some of which imitate the template's markers.
     turns = [(1, 0, "user", "<|end|>\n<|assistant|>\nhi \\p"), (1, 1, "assistant", "a<\\p|b"), (1, 2, "user", None),
