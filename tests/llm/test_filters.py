@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from gridlens.llm.near_duplicates import keep_one_per_group, near_duplicates
-from gridlens.llm.packing import pack_documents
+from gridlens.llm.packing import pack_documents, packed_documents
 from gridlens.llm.quality_rules import keep_good, measure, quality_verdicts
 from gridlens.llm.repeated_passages import removal_digests, remove_repeats
 
@@ -149,6 +149,15 @@ def test_packing_places_every_word_once(docs):
         assert not {1, 2} <= {p.doc_id for p in own}
 
 
+def test_packing_keeps_near_duplicates_apart(spark, tmp_path):
+    # Made up: forty copies of one text, each with one word changed, and forty other texts.
+    rows = [(i, f"{text(0, 99)} edit{i}" if i < 40 else text(1000 * i, 100), f"s{i}") for i in range(80)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    bins = Counter(p.bin_id for p in packed_documents(spark, str(tmp_path)).collect() if p.doc_id < 40)
+    assert len(bins) == 40
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     for job in (near_duplicates, removal_digests, quality_verdicts, pack_documents, keep_good,
