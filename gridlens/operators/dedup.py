@@ -29,11 +29,12 @@ def keep_latest(df: DataFrame, keys: Sequence[str],
                          for c in df.columns])
 
 
-def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per ``keys``: the row that is least in ``order``."""
-    keys = list(keys)
-    rest = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.struct(*[F.col(c) for c in list(order) + rest])
-    best = df.groupBy(*keys).agg(F.min(packed).alias("_best"))
-    return best.select(*[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c)
-                         for c in df.columns])
+def latest_values(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys and the non-null ``value`` of each key's latest fetch.
+
+    Rows of one fetch must agree in value, or any of their values may be kept.  Unlike
+    ``keep_latest`` this carries no other column, so each map task aggregates in a hash table
+    instead of sorting its rows.
+    """
+    return (raw.where(F.col("value").isNotNull()).groupBy(*keys)
+            .agg(F.max_by("value", "fetched_at").alias("value")))

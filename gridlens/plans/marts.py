@@ -87,6 +87,10 @@ def price_facts(clean: DataFrame, catalog: DataFrame,
             .select(*PRICE_FACT_COLUMNS))
 
 
+def in_mix_order(mix: DataFrame) -> DataFrame:
+    return mix.orderBy(*(F.col(c).asc_nulls_last() for c in ("comparison_window", "category", "energy_source")))
+
+
 def generation_mix(facts: DataFrame, cfg: MarketConfig = DEFAULT_CONFIG) -> DataFrame:
     """Mean, total, day count and mix share per source and comparison window.
 
@@ -103,16 +107,14 @@ def generation_mix(facts: DataFrame, cfg: MarketConfig = DEFAULT_CONFIG) -> Data
     # At most (series x 2) rows reach this window.
     denominator = F.sum(F.when(F.col("category").startswith("generation"), F.col("avg_gwh"))) \
         .over(Window.partitionBy("comparison_window"))
-    return (stats
-            .withColumn("pct_of_generation_mix",
-                        stable_round(F.lit(100.0) * zero_safe_divide(F.col("avg_gwh"), denominator), 2))
-            .withColumn("period_label", map_values(F.col("comparison_window"), cfg.period_labels))
-            .withColumn("avg_gwh_per_day", stable_round(F.col("avg_gwh"), 2))
-            .withColumn("total_gwh_period", stable_round(F.col("total_gwh"), 0))
-            .withColumn("days_in_period", F.col("days_in_period").cast("long"))
-            .select(*MIX_COLUMNS)
-            .orderBy(F.col("comparison_window").asc_nulls_last(), F.col("category").asc_nulls_last(),
-                     F.col("energy_source").asc_nulls_last()))
+    shares = (stats
+              .withColumn("pct_of_generation_mix",
+                          stable_round(F.lit(100.0) * zero_safe_divide(F.col("avg_gwh"), denominator), 2))
+              .withColumn("period_label", map_values(F.col("comparison_window"), cfg.period_labels))
+              .withColumn("avg_gwh_per_day", stable_round(F.col("avg_gwh"), 2))
+              .withColumn("total_gwh_period", stable_round(F.col("total_gwh"), 0))
+              .withColumn("days_in_period", F.col("days_in_period").cast("long")))
+    return in_mix_order(shares.select(*MIX_COLUMNS))
 
 
 def daily_markets(prices: DataFrame, cfg: MarketConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -220,11 +222,11 @@ def compared_generation_from(spark: SparkSession, data_dir: str,
     return generation_facts_from(spark, data_dir, cfg, cfg.before_start, cfg.after_end)
 
 
-def generation_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def generation_mix_from(spark: SparkSession, data_dir: str) -> DataFrame:
     return generation_mix(compared_generation_from(spark, data_dir))
 
 
-def price_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_comparison_from(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_comparison(price_facts_from(spark, data_dir))
 
 

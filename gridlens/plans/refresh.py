@@ -8,8 +8,8 @@ from gridlens.config import DEFAULT_CONFIG, MarketConfig
 from gridlens.operators.quality import check_not_null, check_unique, union_checks
 from gridlens.plans.marts import (
     GENERATION_FACT_COLUMNS, MIX_COLUMNS, PRICE_COMPARISON_COLUMNS, PRICE_FACT_COLUMNS,
-    generation_facts, generation_facts_from, generation_mix,
-    price_comparison, price_facts, price_facts_from,
+    generation_facts, generation_facts_from, generation_mix, generation_mix_from, in_mix_order,
+    price_comparison, price_comparison_from, price_facts, price_facts_from,
 )
 from gridlens.plans.marts import GENERATION_MIX_FROM_FACTS, PRICE_COMPARISON_FROM_FACTS
 from gridlens.plans.sql_parts import CLEAN_SERIES_CTE, GENERATION_FACTS_CTE, PRICE_FACTS_CTE
@@ -109,6 +109,20 @@ def price_facts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_back(spark, path, PRICE_FACT_COLUMNS)
 
 
+def generation_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the table of the generation mix and return what was stored."""
+    path = run_dir(spark, "generation-mix")
+    write_table(generation_mix_from(spark, data_dir), path)
+    return in_mix_order(read_back(spark, path, MIX_COLUMNS))
+
+
+def price_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the table that compares both markets and return what was stored."""
+    path = run_dir(spark, "price-comparison")
+    write_table(price_comparison_from(spark, data_dir), path)
+    return read_back(spark, path, PRICE_COMPARISON_COLUMNS).orderBy("date")
+
+
 def _full_refresh_sql() -> str:
     parts = []
     for table, cols in NOT_NULL_CHECKS.items():

@@ -9,8 +9,8 @@ CASES = [
     (staging.clean_series_as_of_job, staging.CLEAN_SERIES_AS_OF_SQL),
     (refresh.generation_facts_job, marts.GENERATION_FACTS_SQL),
     (refresh.price_facts_job, marts.PRICE_FACTS_SQL),
-    (marts.generation_mix_job, marts.GENERATION_MIX_SQL),
-    (marts.price_comparison_job, marts.PRICE_COMPARISON_SQL),
+    (refresh.generation_mix_job, marts.GENERATION_MIX_SQL),
+    (refresh.price_comparison_job, marts.PRICE_COMPARISON_SQL),
     (marts.source_report_job, marts.SOURCE_REPORT_SQL),
 ]
 

@@ -26,7 +26,7 @@ def test_catalog_join_broadcasts_and_filters_reach_scan(spark, tiny_dir):
 
 
 def test_relational_jobs_run_no_python(spark, tiny_dir):
-    jobs = [staging.clean_series_job, marts.generation_mix_job, marts.price_comparison_job,
+    jobs = [staging.clean_series_job, marts.generation_mix_from, marts.price_comparison_from,
             prices.daily_price_stats_job, revisions.revision_history_job]
     for job in jobs:
         text = plan(job(spark, tiny_dir))
@@ -47,7 +47,7 @@ def test_top_days_limit_each_task_before_the_single_partition(spark, tiny_dir):
 
 @pytest.mark.parametrize("job,start,end", [
     (marts.source_report_job, date(2023, 1, 1), date(2023, 12, 31)),
-    (marts.generation_mix_job, DEFAULT_CONFIG.before_start, DEFAULT_CONFIG.after_end),
+    (marts.generation_mix_from, DEFAULT_CONFIG.before_start, DEFAULT_CONFIG.after_end),
     (generation.seasonal_profile_job, DEFAULT_CONFIG.before_start, DEFAULT_CONFIG.after_end),
     (prices.before_after_price_summary_job, DEFAULT_CONFIG.before_start, DEFAULT_CONFIG.after_end),
 ], ids=lambda x: getattr(x, "__name__", ""))
