@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from gridlens.schemas import RAW_COLUMNS, RAW_SCHEMA
-from gridlens.sources.landing import bad_lines, good_records, lines_of_files, parse_lines
+from gridlens.sources.landing import (
+    bad_lines, counted, good_records, parse_lines, placed_lines, with_line_numbers,
+)
 from gridlens.sources.sinks import path_exists
 
 QUARANTINE_COLUMNS = ["file_path", "line_no", "line", "reason"]
@@ -15,18 +17,17 @@ QUARANTINE_COLUMNS = ["file_path", "line_no", "line", "reason"]
 
 def landing_file_stream(spark: SparkSession, landing_root: str,
                         files_per_trigger: int | None = None) -> DataFrame:
-    """Landed files as ``(path, value)`` rows; each file arrives whole, exactly once."""
-    reader = (spark.readStream.format("text").option("wholetext", True)
+    """The lines of landed files; all lines of a file arrive together, exactly once."""
+    reader = (spark.readStream.format("text")
               .option("recursiveFileLookup", True).option("pathGlobFilter", "*.jsonl"))
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    files = reader.load(landing_root)
-    return files.select(F.col("_metadata.file_path").alias("path"), "value")
+    return placed_lines(reader.load(landing_root), landing_root)
 
 
 def ingest_landing(spark: SparkSession, landing_root: str, raw_path: str, quarantine_path: str,
                    checkpoint: str, files_per_trigger: int | None = None,
-                   available_now: bool = True):
+                   available_now: bool = True, every: str | None = None):
     """Load newly landed files: good lines to ``raw_path``, bad ones to quarantine.
 
     The file source's checkpoint records which files were taken, so a restart
@@ -34,21 +35,28 @@ def ingest_landing(spark: SparkSession, landing_root: str, raw_path: str, quaran
     ``batch_id`` partition with overwrite, so a batch replayed after a failure
     replaces its partial output instead of adding to it.  No watermark: files are
     loaded whatever their event times.
+
+    By default the call returns when all files there are loaded.  Without ``available_now``
+    it returns the running query, which looks for files all the time or once per interval of
+    ``every`` (such as ``10 minutes``), ``files_per_trigger`` at a time.
     """
-    root = landing_root.rstrip("/")
-    lines = lines_of_files(landing_file_stream(spark, root, files_per_trigger), root)
+    lines = landing_file_stream(spark, landing_root.rstrip("/"), files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_lines(batch).cache()
+        parsed = parse_lines(counted(batch)).cache()
         try:
             (good_records(parsed).write.mode("overwrite").partitionBy("ingestion_date")
              .parquet(f"{raw_path}/batch_id={batch_id}"))
-            bad_lines(parsed).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+            bad = with_line_numbers(parsed.where(F.col("reason").isNotNull()), parsed)
+            bad_lines(bad).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
         finally:
             parsed.unpersist()
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
-    writer = writer.trigger(availableNow=True) if available_now else writer
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif every:
+        writer = writer.trigger(processingTime=every)
     query = writer.start()
     if available_now:
         query.awaitTermination()
@@ -69,6 +77,19 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*QUARANTINE_COLUMNS)
 
 
+def compare_loads(restarted: DataFrame, one_shot: DataFrame) -> DataFrame:
+    """How often each distinct raw record was stored by either of two loads.
+
+    Both are raw tables.  If a stream that stopped and went on loaded every file once, its
+    counts equal those of a load of all files in one go.
+    """
+    def marked(rows: DataFrame, first: bool) -> DataFrame:
+        return rows.select(*RAW_COLUMNS, F.lit(first).alias("_first"))
+
+    return (marked(restarted, True).unionByName(marked(one_shot, False)).groupBy(*RAW_COLUMNS)
+            .agg(F.count_if("_first").alias("restarted_rows"), F.count_if(~F.col("_first")).alias("one_shot_rows")))
+
+
 def union_raw(batch_loads: DataFrame, stream_loads: DataFrame) -> DataFrame:
     """The raw table as batch loads plus stream-ingested rows; repeats are kept."""
     return batch_loads.select(*RAW_COLUMNS).unionByName(stream_loads.select(*RAW_COLUMNS))

@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridlens.plans.incremental import latest_value_upsert
-from gridlens.plans.landing_jobs import quarantine_load
+from gridlens.plans import landing_jobs
+from gridlens.plans.landing_jobs import loaded_rows, quarantine_load
 from gridlens.plans.staging import clean_series
 from gridlens.schemas import RAW_COLUMNS, RAW_SCHEMA
 from gridlens.sources.keyed import LatestValues
 from gridlens.sources.landing import parse_lines, read_landing_lines
-from gridlens.streaming.landing import ingest_landing, read_quarantine, read_stream_raw
+from gridlens.streaming.landing import compare_loads, ingest_landing, read_quarantine, read_stream_raw
 from gridlens.streaming.observations import (
     raw_stream, read_daily_prices, stream_daily_prices, stream_latest_values, stream_load_counts,
 )
@@ -143,9 +144,41 @@ def test_landing_stream_matches_batch_load_across_restart(spark, tmp_path):
     assert reasons == ["bad_type", "invalid_json", "missing_field", "unknown_field"]
     micros = {r.fetched_at.microsecond for r in streamed.collect()}
     assert micros == {123}
+    counts = compare_loads(streamed, batch).collect()
+    assert sorted((r.restarted_rows, r.one_shot_rows) for r in counts) == [(1, 1), (3, 3)]
     # Running the batch load again over the same files appends nothing.
     again = quarantine_load(spark, lines, f"{out}/b_raw", f"{out}/b_q", f"{out}/b_log")
-    assert again.count() == 4
+    assert again.count() == 0 and loaded_rows(spark, f"{out}/b_raw", f"{out}/b_log").count() == 4
+
+
+def test_a_load_that_stops_before_it_is_logged_counts_once(spark, tmp_path, monkeypatch):
+    lines = spark.createDataFrame([("f", 1, GOOD), ("f", 2, TRUNCATED)], "file_path string, line_no long, line string")
+    paths = [str(tmp_path / name) for name in ("raw", "quarantine", "log")]
+    with monkeypatch.context() as patch:
+        patch.setattr(landing_jobs, "bad_lines", lambda parsed: parsed.select(F.raise_error(F.lit("stopped"))))
+        with pytest.raises(Exception, match="stopped"):
+            quarantine_load(spark, lines, *paths)
+    assert loaded_rows(spark, paths[0], paths[2]).count() == 0
+    assert quarantine_load(spark, lines, *paths).count() == 1
+    assert loaded_rows(spark, paths[0], paths[2]).count() == 1
+
+
+def test_line_numbers_of_a_file_read_in_pieces(spark, tmp_path):
+    lines = [GOOD if i % 7 else f"broken {i + 1}" for i in range(400)]
+    write_file(str(tmp_path), "land/raw/a.jsonl", lines)
+    write_file(str(tmp_path), "land/raw/b.jsonl", ["", "broken 2"])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")
+    try:
+        read = read_landing_lines(spark, [str(tmp_path / "land/raw")], str(tmp_path / "land"))
+        assert read.where("file_path = 'raw/a.jsonl'").rdd.getNumPartitions() > 3
+        got = {(r.file_path, r.line_no): r.line for r in read.collect()}
+        assert got == {("raw/a.jsonl", i + 1): line for i, line in enumerate(lines)} | {
+            ("raw/b.jsonl", 1): "", ("raw/b.jsonl", 2): "broken 2"}
+        ingest_landing(spark, *(str(tmp_path / d) for d in ("land", "raw", "quarantine", "checkpoint")))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    bad = read_quarantine(spark, str(tmp_path / "quarantine")).collect()
+    assert len(bad) == 59 and all(r.line == f"broken {r.line_no}" for r in bad)
 
 
 @pytest.mark.parametrize("tz", ["UTC"])
@@ -168,7 +201,7 @@ def test_landing_round_trip_keeps_nulls_and_microseconds(spark, tmp_path, tz):
 
 
 @pytest.mark.parametrize("given, broken", [
-    ("+00:00", ""), ('"2024-01-02",', '"2024",'), ('"12.5"', "true"), ("1704067200000", "1704067200000.5"),
+    ("+00:00", ""), ('"2024-01-02",', '"2024",'), ('"12.5"', "true"), ("12.5", "12f"), ("12.5", "0x1p3"), ("12.5", "NaN"), ("1704067200000", "1704067200000.5"),
     ('"DE"', "5"), ('"hour"', "true"), ("7710", "[7710]"), ('"2024-01-02",', '"2024-02-30",'),
 ])
 def test_lines_with_values_of_another_form_are_set_aside(spark, given, broken):
