@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from gridlens.config import DEFAULT_CONFIG, MarketConfig
 from gridlens.functions.time import local_date
+from gridlens.operators.dedup import LATEST_ORDER
 from gridlens.plans.sql_parts import CLEAN_SERIES_CTE
 from gridlens.schemas import RAW_SCHEMA
 from gridlens.session import run_dir
-from gridlens.sources.keyed import LatestValues, event_year, rewrite_partitions
+from gridlens.sources.keyed import POINT, LatestValues, event_year, rewrite_partitions
 from gridlens.sources.sinks import path_exists, read_back
 
 DAILY_PRICE_COLUMNS = ["filter_id", "region", "date", "avg_price", "n"]
@@ -32,17 +33,31 @@ def _run(query, available_now: bool):
     return query
 
 
+def latest_changes(rows: DataFrame) -> DataFrame:
+    """The points of a stream whose latest non-null value a trigger has changed.
+
+    Spark's state store holds the latest row of each point.  It also holds when that row
+    came, so a trigger passes on only those points whose latest row is one of its own.  A row
+    from an older fetch, a null or a copy changes nothing, however late it comes.
+    """
+    now = F.unix_micros(F.current_timestamp())
+    # Of equal rows the first to come is the greatest, so a later copy is no change.
+    latest = (rows.where(F.col("value").isNotNull()).withColumn("came", -now)
+              .groupBy(*POINT).agg(F.max(F.struct(*LATEST_ORDER, "came")).alias("latest")))
+    return latest.where(F.col("latest.came") == -now).select(*POINT, *(f"latest.{c}" for c in LATEST_ORDER))
+
+
 def stream_latest_values(rows: DataFrame, table_path: str, checkpoint: str,
                          available_now: bool = True):
     """Keep ``table_path`` equal to the latest non-null value of every point seen.
 
-    Each micro-batch is merged into the keyed table; a late row with an older
-    fetch never replaces a newer one and nothing is dropped for lateness.
+    Each trigger adds only the points that it changed (see ``latest_changes``).  Nothing is
+    dropped for lateness, so the state has one row per point.  Set the session's state store
+    to RocksDB when the points don't fit the executors' memory.
     """
-    spark = rows.sparkSession
-    table = LatestValues(spark, table_path)
-    writer = (rows.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda batch, _id: table.merge(batch)))
+    table = LatestValues(rows.sparkSession, table_path)
+    writer = (latest_changes(rows).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda changed, _id: table.append(changed)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return _run(writer.start(), available_now)
 

@@ -6,8 +6,8 @@ from datetime import date, datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from gridlens.plans.incremental import latest_value_upsert
 from gridlens.plans import landing_jobs
+from gridlens.plans.incremental import latest_value_upsert
 from gridlens.plans.landing_jobs import loaded_rows, quarantine_load
 from gridlens.plans.staging import clean_series
 from gridlens.schemas import RAW_COLUMNS, RAW_SCHEMA
@@ -67,6 +67,8 @@ def test_latest_values_survive_restart(spark, tmp_path):
     assert collect_sorted(LatestValues(spark, table).read(), cols) == collect_sorted(expect, cols)
     got = {(r.filter_id, r.timestamp_ms): r.value for r in LatestValues(spark, table).read().collect()}
     assert got[(7710, BASE)] == 12.0 and got[(7710, BASE + 3_600_000)] == -5.0
+    # Three points came first, the second trigger changed two, and the late fetch and the repeats none.
+    assert spark.read.parquet(f"{table}/v0").count() == 5
 
 
 def test_load_counts_count_each_row_once(spark, tmp_path):
