@@ -48,8 +48,9 @@ def write_price_facts(facts: DataFrame, path: str) -> None:
 
 
 def run_checks(tables: dict[str, DataFrame]) -> DataFrame:
-    checks = [check_not_null(tables[t], t, cols) for t, cols in NOT_NULL_CHECKS.items()]
-    checks += [check_unique(tables[t], t, cols) for t, cols in UNIQUE_CHECKS.items()]
+    """Results of the checks declared for the given tables."""
+    checks = [check_not_null(tables[t], t, cols) for t, cols in NOT_NULL_CHECKS.items() if t in tables]
+    checks += [check_unique(tables[t], t, cols) for t, cols in UNIQUE_CHECKS.items() if t in tables]
     return union_checks(checks)
 
 
@@ -70,10 +71,11 @@ def full_refresh(spark: SparkSession, raw: DataFrame, catalog: DataFrame, target
     # materialised once in the checkpoint folder instead of deduplicating thrice.
     shared_dir(spark)
     clean = clean_series(raw, cfg).checkpoint()
-    write_generation_facts(generation_facts(clean, catalog, cfg), path("generation_facts"))
-    write_price_facts(price_facts(clean, catalog, cfg), path("price_facts"))
-    gen = read_back(spark, path("generation_facts"), GENERATION_FACT_COLUMNS)
-    prices = read_back(spark, path("price_facts"), PRICE_FACT_COLUMNS)
+    gen, prices = generation_facts(clean, catalog, cfg), price_facts(clean, catalog, cfg)
+    write_generation_facts(gen, path("generation_facts"))
+    write_price_facts(prices, path("price_facts"))
+    gen = read_back(spark, path("generation_facts"), GENERATION_FACT_COLUMNS, gen.schema)
+    prices = read_back(spark, path("price_facts"), PRICE_FACT_COLUMNS, prices.schema)
     write_table(generation_mix(gen, cfg), path("generation_mix"))
     write_table(price_comparison(prices, cfg), path("price_comparison"))
     tables = {

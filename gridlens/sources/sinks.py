@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridlens.schemas import RAW_COLUMNS
 
@@ -56,12 +57,14 @@ def append_raw(df: DataFrame, path: str) -> dict:
     return audit.get
 
 
-def read_back(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+def read_back(spark: SparkSession, path: str, columns: Sequence[str], schema: StructType | None = None) -> DataFrame:
     """Read a written table with its columns in the given order.
 
-    Spark guesses the types of partition columns; they come back as they were written.
+    Spark guesses the types of partition columns; they come back as they were written.  A
+    partitioned table without rows has no files to tell its columns, so pass its ``schema``.
     """
-    return spark.read.parquet(path).select(
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(path).select(
         *(F.col(c).cast(PARTITION_TYPES[c]).alias(c) if c in PARTITION_TYPES else c for c in columns))
 
 

@@ -30,6 +30,21 @@ def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(CATALOG_SCHEMA).parquet(table_path(data_dir, "series_catalog"))
 
 
+#: Quotes, commas, line breaks and outer spaces survive, and null and empty texts stay apart.
+CSV_OPTIONS = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False,
+               "ignoreTrailingWhiteSpace": False}
+
+
 def read_dimension_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The series catalog kept as a hand-edited CSV seed file with a header row."""
-    return spark.read.schema(CATALOG_SCHEMA).option("header", True).csv(path)
+    """The series catalog kept as a hand-edited CSV seed file with a header row.
+
+    A field with nothing in it is null, and ``""`` is an empty text.
+    """
+    # Spark takes texts equal to nullValue for null, so it must be one that no field holds.
+    return (spark.read.schema(CATALOG_SCHEMA)
+            .options(**CSV_OPTIONS, multiLine=True, mode="FAILFAST", nullValue="\0", emptyValue="").csv(path))
+
+
+def write_dimension_csv(catalog: DataFrame, path: str) -> None:
+    """Write the series catalog as a CSV seed file, in a folder of its own."""
+    catalog.select(*CATALOG_SCHEMA.fieldNames()).coalesce(1).write.options(**CSV_OPTIONS).csv(path)

@@ -7,8 +7,10 @@ from datetime import date, datetime, timezone
 import pytest
 
 from gridlens.config import FetchConfig
-from gridlens.plans.fetch import live_backfill
+from gridlens.plans.fetch import live_backfill, live_catch_up
+from gridlens.schemas import CATALOG_SCHEMA, RAW_SCHEMA
 from gridlens.sources.api import http_transport
+from gridlens.sources.raw_table import RawTable
 from gridlens.sources.tables import read_raw
 
 YEAR, DAY = 1704063600000, 86_400_000  # 2024-01-01, local midnight in Berlin
@@ -60,3 +62,21 @@ def test_a_run_fetches_yesterday_by_default():
     fc = FetchConfig.yesterday(datetime(2024, 3, 1, 12, tzinfo=timezone.utc))
     assert fc.start == fc.end == date(2024, 2, 29)
     assert abs(FetchConfig.yesterday().run_at - datetime.now(timezone.utc)).total_seconds() < 60
+
+
+def test_catching_up_starts_after_the_last_known_value(spark, tmp_path):
+    table = RawTable(spark, f"{tmp_path}/raw")
+    at = datetime(2024, 1, 2, tzinfo=timezone.utc)
+    table.append(spark.createDataFrame([(2101, "DE", "day", YEAR, 1.0, at.date(), at)], RAW_SCHEMA))
+    catalog = spark.createDataFrame([(2101, "", "Coal", "generation_fossil"), (520, "", "Load", "consumption")], CATALOG_SCHEMA)
+    fc = FetchConfig(run_at=datetime(2024, 1, 4, tzinfo=timezone.utc))
+
+    def run_once():
+        rows = live_catch_up(spark, catalog, table, answer, f"{tmp_path}/landing", f"{tmp_path}/marts", fc)
+        return [(r.timestamp_ms - YEAR, r.value) for r in rows.orderBy("timestamp_ms").collect()]
+
+    assert run_once() == [(DAY, None), (2 * DAY, 3.0)]
+    assert table.read().count() == 3
+    assert run_once() == []
+    with pytest.raises(RuntimeError, match="while fetching"):
+        live_catch_up(spark, catalog, table, lambda path: (500, None), f"{tmp_path}/landing", f"{tmp_path}/marts", fc)

@@ -22,9 +22,10 @@ def raw_rows(spark, rows, resolution="hour", region="DE"):
 
 @pytest.mark.parametrize("job,sql", [
     (price_events.negative_price_episodes_job, price_events.NEGATIVE_PRICE_EPISODES_SQL),
+    (price_events.price_spikes_job, price_events.PRICE_SPIKES_SQL),
     (price_value.counterfactual_prices_job, price_value.COUNTERFACTUAL_PRICES_SQL),
     (price_value.capture_prices_job, price_value.CAPTURE_PRICES_SQL),
-], ids=["negative_price_episodes", "counterfactual_prices", "capture_prices"])
+], ids=["negative_price_episodes", "price_spikes", "counterfactual_prices", "capture_prices"])
 @pytest.mark.parametrize("which", ["tiny_dir", "odd_dir"])
 def test_matches_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
@@ -61,6 +62,18 @@ def test_runs_do_not_depend_on_the_slices(spark, width):
     assert sorted([r.series, r.first_ms, r.last_ms, r.points] for r in got.collect()) == expected
 
 
+def test_one_extreme_price_does_not_hide_the_next(spark):
+    start = price_events.SLICE_MS * 700 - 40 * HOUR  # the hours before lie in another slice
+    prices = [50.0 + (h % 5) for h in range(80)]
+    prices[60], prices[61] = 9000.0, 300.0
+    raw = raw_rows(spark, [(7710, start + h * HOUR, p) for h, p in enumerate(prices)])
+    got = {(r.timestamp_ms - start) // HOUR: r for r in price_events.price_spikes(raw).collect()}
+    assert set(got) == {60, 61}
+    assert (got[61].baseline_median, got[61].baseline_spread) == (52.0, 1.4826)
+    scaled = price_events.price_spikes(raw.withColumn("value", F.col("value") * 4)).collect()
+    assert {(r.timestamp_ms - start) // HOUR: r.score for r in scaled} == pytest.approx({h: r.score for h, r in got.items()})
+
+
 def facts(spark, days):
     rows = [(d, country, price) for d, pair in days.items() for country, price in zip(("Germany", "France"), pair)
             if price is not None]
