@@ -17,7 +17,10 @@ MAX_LINE_TEXTS = 10
 #: A document is depleted if its other lines hold less than this share of its characters.
 MIN_LEFT_PERCENT = 30
 #: Characters at either end of a line that an edit elsewhere in the line leaves as they are.
+#: Lines that share one end are compared by their words.
 END_CHARS = 20
+#: A line's words are compared by this many of their hashes, the smallest ones.
+WORD_HASHES = 8
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -84,59 +87,103 @@ def _windows() -> Column:
 
 def depleted_documents(docs: DataFrame, max_line_texts: int = MAX_LINE_TEXTS,
                        min_left_percent: int = MIN_LEFT_PERCENT) -> DataFrame:
-    """Ids of documents that hold little besides the stock lines of their host.
+    """Ids of documents that hold little besides the stock lines of their host."""
+    rows, stock = _lines_and_stock(docs, max_line_texts)
+    return (_with_stock(rows, stock).groupBy("doc_id").agg(_depleted(min_left_percent).alias("depleted"))
+            .where("depleted").select("doc_id"))
+
+
+def _lines_and_stock(docs: DataFrame, max_line_texts: int) -> tuple[DataFrame, DataFrame]:
+    """All lines of all documents, and the (host, line) pairs that are stock.
 
     Lines are compared by a hash after lower-casing and squeezing blanks.  What counts is in
     how many different texts of a host a line stands; equal texts count once.  Light edits of
     one text are no reason to reject every copy, so a line isn't stock if most of its texts are
-    edited copies: texts whose lines of their own mostly begin or end like a common line.
+    edited copies: texts whose lines of their own mostly are edits of common lines.
     """
     text = F.coalesce("text", F.lit(""))
     plain = F.transform(F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD)), lambda line: F.struct(
-        F.lower(F.trim(F.regexp_replace(line, _BLANKS, " "))).alias("plain"),
-        F.length(line).cast("long").alias("chars")))
+        _plain(line).alias("plain"), F.length(line).cast("long").alias("chars")))
     hashed = docs.where("doc_id is not null").select(
         "doc_id", F.coalesce("source", F.lit("")).alias("host"),
         F.transform(plain, lambda line: F.struct(
             F.xxhash64(line.plain).alias("line"),
             F.hash(F.substring(line.plain, 1, END_CHARS)).alias("head"),
             F.hash(F.substring(line.plain, -END_CHARS, END_CHARS)).alias("tail"),
+            F.slice(F.array_sort(F.array_distinct(F.transform(F.split(line.plain, " "), lambda w: F.hash(w)))),
+                    1, WORD_HASHES).alias("words"),
             line.chars.alias("chars"))).alias("lines"))
     texts = stored(hashed.withColumn("text", F.xxhash64(F.array_sort("lines.line"))), "lines")
     rows = texts.select("doc_id", "host", "text", F.inline("lines"))
-    common = stored(rows.groupBy("host", "line", "text").agg(F.min("head").alias("head"), F.min("tail").alias("tail"))
-                    .groupBy("host", "line").agg(F.count("*").alias("texts"), F.min("head").alias("head"),
-                                                 F.min("tail").alias("tail"))
+    common = stored(rows.groupBy("host", "line", "text").agg(F.lit(1).alias("one"))
+                    .groupBy("host", "line").agg(F.count("*").alias("texts"))
                     .where(F.col("texts") > max_line_texts), "common-lines")
-    stock = _without_edited_copies(rows, common, max_line_texts).withColumn("stock", F.lit(True))
+    return rows, _without_edited_copies(rows, common, max_line_texts).withColumn("stock", F.lit(True))
+
+
+def _plain(line: Column) -> Column:
+    return F.lower(F.trim(F.regexp_replace(line, _BLANKS, " ")))
+
+
+def _with_stock(rows: DataFrame, stock: DataFrame) -> DataFrame:
+    return rows.join(stock, ["host", "line"], "left")
+
+
+def _depleted(min_left_percent: int) -> Column:
     left = F.sum(F.when(F.col("stock").isNull(), F.col("chars")).otherwise(0))
-    return (rows.join(stock, ["host", "line"], "left").groupBy("doc_id")
-            .agg(left.alias("left"), F.sum("chars").alias("all"))
-            .where(100 * F.col("left") < min_left_percent * F.col("all")).select("doc_id"))
+    return 100 * left < min_left_percent * F.sum("chars")
 
 
 def _without_edited_copies(rows: DataFrame, common: DataFrame, max_line_texts: int) -> DataFrame:
     """(host, line) of the common lines that stand in enough texts besides edited copies."""
-    heads, tails = (common.select("host", end, F.lit(True).alias(f"known_{end}")).distinct()
-                    for end in ("head", "tail"))
+    shared = rows.join(common.select("host", "line"), ["host", "line"])
     own = rows.join(common.select("host", "line"), ["host", "line"], "left_anti")
-    alike = F.coalesce("known_head", "known_tail", F.lit(False))
-    balance = F.sum(F.when(alike, F.col("chars")).otherwise(-F.col("chars")))
-    edited = (own.join(heads, ["host", "head"], "left").join(tails, ["host", "tail"], "left")
-              .groupBy("host", "text").agg(balance.alias("balance")).where("balance > 0").select("host", "text", F.lit(1).alias("copy")))
-    return (rows.join(common.select("host", "line"), ["host", "line"]).select("host", "line", "text").distinct()
+    edits = (_edited_lines(own, shared, "head").unionByName(_edited_lines(own, shared, "tail"))
+             .distinct().withColumn("edit", F.lit(True)))
+    balance = F.sum(F.when(F.col("edit"), F.col("chars")).otherwise(-F.col("chars")))
+    edited = (own.join(edits, ["host", "line"], "left")
+              .groupBy("host", "text").agg(balance.alias("balance")).where("balance > 0")
+              .select("host", "text", F.lit(1).alias("copy")))
+    return (shared.select("host", "line", "text").distinct()
             .join(edited, ["host", "text"], "left")
             .groupBy("host", "line").agg(F.count("*").alias("texts"), F.count("copy").alias("copies"))
             .where((F.col("texts") - F.col("copies") > max_line_texts) & (2 * F.col("copies") < F.col("texts")))
             .select("host", "line"))
 
 
+def _edited_lines(own: DataFrame, shared: DataFrame, end: str) -> DataFrame:
+    """(host, line) of the ``own`` lines that share one ``end`` and most words with common lines.
+
+    Words are looked up one by one, so no line is paired with every line that ends like it.
+    """
+    known = (shared.select("host", end, F.size("words").alias("most"), F.explode("words").alias("word"))
+             .groupBy("host", end, "word").agg(F.min("most").alias("most")))
+    candidates = own.join(known.select("host", end).distinct(), ["host", end], "left_semi")
+    words = candidates.select("host", "line", end, F.size("words").alias("n"), F.explode("words").alias("word")).distinct()
+    return (words.join(known, ["host", end, "word"]).groupBy("host", "line", "n")
+            .agg(F.count("*").alias("same"), F.max("most").alias("most"))
+            .where(2 * F.col("same") > F.greatest("n", "most")).select("host", "line"))
+
+
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that pass every rule, with all their columns."""
+    """The rows of ``docs`` that pass every rule, with all their columns but without stock lines.
+
+    Null texts fail for being short.  Rows with the same doc_id are judged together for stock
+    lines, and repeated rows stay repeated.  Rows without doc_id keep all their lines.
+    """
+    rows, stock = _lines_and_stock(docs, MAX_LINE_TEXTS)
+    found = (_with_stock(rows, stock).groupBy("doc_id")
+             .agg(_depleted(MIN_LEFT_PERCENT).alias("depleted"),
+                  F.collect_set(F.when(F.col("stock"), F.col("line"))).alias("stock"))
+             .where(F.size("stock") > 0).select(F.col("doc_id").alias("of"), "depleted", "stock"))
     # A plain filter would be pushed below the steps that measure and repeat all of them.
     good = measure(docs, *docs.columns).select(
         F.inline(F.when(~F.col("base_failed"), F.array("row"))))
-    return good.join(depleted_documents(docs), "doc_id", "left_anti").select(*docs.columns)
+    rest = F.array_join(F.filter(F.split("text", "\n"), lambda line: ~F.array_contains(
+        F.col("stock"), F.xxhash64(_plain(line)))), "\n")
+    return (good.join(found, F.col("doc_id") == F.col("of"), "left").where("depleted is null or not depleted")
+            .select(*(F.when(F.col("of").isNull(), F.col("text")).otherwise(rest).alias("text") if c == "text" else good[c]
+                      for c in docs.columns)))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

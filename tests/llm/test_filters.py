@@ -128,6 +128,26 @@ def test_several_stock_lines_and_one_own_line(spark, n_stock):
     assert {r.doc_id for r in verdicts.where("not kept").collect()} == set(range(100))
 
 
+@pytest.mark.parametrize("n_own", [6, 12, 40])
+def test_own_lines_may_begin_or_end_like_stock_lines(spark, n_own):
+    stock = [text(100 * k, 40) for k in range(5)]
+    start, end = " ".join(stock[0].split()[:4]), " ".join(stock[1].split()[-4:])
+    # Made up: a page's only own line opens or closes with the words of a stock line.
+    pages = [(i, "\n".join([*stock, f"{start} {text(5000 + 50 * i, n_own)}" if i % 2 else f"{text(5000 + 50 * i, n_own)} {end}"]), "a")
+             for i in range(100)]
+    verdicts = quality_verdicts(spark.createDataFrame(pages, "doc_id long, text string, source string"))
+    assert verdicts.where("not kept").count() == 100
+
+
+def test_stock_lines_leave_the_texts_that_stay(spark):
+    stock = text(0, 10)
+    rows = [(i, f"{text(1000 + 100 * i, 60)}\n{stock}\n\n{text(90000 + 100 * i, 30)}", "a") for i in range(20)]
+    docs = spark.createDataFrame(rows + [(None, rows[0][1], "a"), (99, rows[0][1], "b")], "doc_id long, text string, source string")
+    kept = {(r.doc_id, r.source): r.text for r in keep_good(docs).collect()}
+    assert kept == {(i, "a"): t.replace(stock + "\n", "") for i, t, _ in rows} | {
+        (None, "a"): rows[0][1], (99, "b"): rows[0][1]}
+
+
 def test_packing_places_every_word_once(docs):
     places = pack_documents(docs, capacity=200).collect()
     words = Counter()
