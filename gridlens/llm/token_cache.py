@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 import numpy as np
 
 from gridlens.llm.textbatch import HashIndex, distinct_new, ragged
 
+#: The running-sum hashes of two different spans can be made equal from 1,024 bytes up.  Spans of
+#: at least this length therefore get a cryptographic hash.
+LONG_SPAN = 256
 #: Ids held before a task starts its table anew, which bounds its memory.
 MAX_IDS = 6_000_000
 
@@ -31,6 +35,10 @@ class TokenCache:
     def lookup(self, data: np.ndarray, start: np.ndarray, end: np.ndarray,
                hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all spans in a row, and the number of ids of each span."""
+        long = np.flatnonzero(end - start >= LONG_SPAN)
+        if len(long):
+            hashes = hashes.copy()
+            hashes[long] = [_digest(data[a:b]) for a, b in zip(start[long].tolist(), end[long].tolist())]
         if len(self._ids) > MAX_IDS:
             self._clear()
         at, new = distinct_new(self._index, hashes)
@@ -45,6 +53,10 @@ class TokenCache:
         return ragged(self._ids, self._start[found], self._count[found]), self._count[found]
 
 
+def _digest(span: np.ndarray) -> int:
+    return int.from_bytes(hashlib.blake2b(span, digest_size=8).digest(), "little") or 1
+
+
 def per_text(counts: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Bounds of each text's ids, from the id counts of its units."""
     return np.concatenate([[0], np.cumsum(counts)])[first]
