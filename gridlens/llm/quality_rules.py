@@ -166,24 +166,15 @@ def _edited_lines(own: DataFrame, shared: DataFrame, end: str) -> DataFrame:
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that pass every rule, with all their columns but without stock lines.
+    """The rows of ``docs`` that pass every rule, with all their columns.
 
     Null texts fail for being short.  Rows with the same doc_id are judged together for stock
-    lines, and repeated rows stay repeated.  Rows without doc_id keep all their lines.
+    lines, and repeated rows stay repeated.
     """
-    rows, stock = _lines_and_stock(docs, MAX_LINE_TEXTS)
-    found = (_with_stock(rows, stock).groupBy("doc_id")
-             .agg(_depleted(MIN_LEFT_PERCENT).alias("depleted"),
-                  F.collect_set(F.when(F.col("stock"), F.col("line"))).alias("stock"))
-             .where(F.size("stock") > 0).select(F.col("doc_id").alias("of"), "depleted", "stock"))
     # A plain filter would be pushed below the steps that measure and repeat all of them.
     good = measure(docs, *docs.columns).select(
         F.inline(F.when(~F.col("base_failed"), F.array("row"))))
-    rest = F.array_join(F.filter(F.split("text", "\n"), lambda line: ~F.array_contains(
-        F.col("stock"), F.xxhash64(_plain(line)))), "\n")
-    return (good.join(found, F.col("doc_id") == F.col("of"), "left").where("depleted is null or not depleted")
-            .select(*(F.when(F.col("of").isNull(), F.col("text")).otherwise(rest).alias("text") if c == "text" else good[c]
-                      for c in docs.columns)))
+    return good.join(depleted_documents(docs), "doc_id", "left_anti").select(*docs.columns)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -139,15 +139,6 @@ def test_own_lines_may_begin_or_end_like_stock_lines(spark, n_own):
     assert verdicts.where("not kept").count() == 100
 
 
-def test_stock_lines_leave_the_texts_that_stay(spark):
-    stock = text(0, 10)
-    rows = [(i, f"{text(1000 + 100 * i, 60)}\n{stock}\n\n{text(90000 + 100 * i, 30)}", "a") for i in range(20)]
-    docs = spark.createDataFrame(rows + [(None, rows[0][1], "a"), (99, rows[0][1], "b")], "doc_id long, text string, source string")
-    kept = {(r.doc_id, r.source): r.text for r in keep_good(docs).collect()}
-    assert kept == {(i, "a"): t.replace(stock + "\n", "") for i, t, _ in rows} | {
-        (None, "a"): rows[0][1], (99, "b"): rows[0][1]}
-
-
 def test_packing_places_every_word_once(docs):
     places = pack_documents(docs, capacity=200).collect()
     words = Counter()
