@@ -8,8 +8,8 @@ from dataclasses import dataclass, field
 import numpy as np
 
 LEAF = 256
-#: A node that this many balls of half its radius don't mostly cover has no useful children.
-MAX_CHILDREN = 32
+#: Possible centres whose distances to all other points are taken at once.
+CENTRES = 256
 
 
 @dataclass
@@ -29,7 +29,9 @@ def build(points: np.ndarray) -> Node:
     """Cover points with balls whose radius halves from level to level.
 
     Children's centres are points of their parent, further apart than the children's radius.
-    Equal points end in one leaf of radius 0, however many there are.
+    Coordinates are whole numbers, so distances compare exactly.
+    Equal points end in one leaf of radius 0, however many there are.  A node whose points all
+    lie further apart than half its radius is a leaf too, since smaller balls would hold one each.
     """
     def node(rows: np.ndarray, centre: np.ndarray) -> Node:
         gaps = np.linalg.norm(points[rows] - centre, axis=1)
@@ -41,21 +43,40 @@ def build(points: np.ndarray) -> Node:
         parent = pending.pop()
         if len(parent.rows) <= LEAF or parent.radius == 0:
             continue
-        rest, children = parent.rows, []
-        while len(rest) and len(children) < MAX_CHILDREN:
-            centre = points[rest[0]]
-            near = np.linalg.norm(points[rest] - centre, axis=1) <= parent.radius / 2
-            children.append(node(rest[near], centre))
-            rest = rest[~near]
-        if 2 * len(rest) > len(parent.rows):
-            continue
-        if len(rest):
-            children.append(node(rest, points[rest].mean(0)))
-        parent.children = children
-        pending += children
+        balls, alone = _cover(points, parent.rows, parent.radius / 2)
+        parent.children = [node(rows, points[rows[0]]) for rows in balls]
+        pending += parent.children
+        if len(alone) and balls:
+            parent.children.append(node(alone, points[alone].mean(0)))
     return root
 
 
+def _cover(points: np.ndarray, rows: np.ndarray, radius: float) -> tuple[list[np.ndarray], np.ndarray]:
+    """Balls of several points each, their centres first, and the points that are alone in theirs.
+
+    The first point that no ball holds yet becomes the next centre.  Points alone in a ball
+    stay alone in smaller ones, so they make one leaf instead of a node each.
+    """
+    balls, alone = [], []
+    squares = np.einsum("ij,ij->i", points[rows], points[rows])
+    while len(rows):
+        gaps = squares[:CENTRES, None] + squares - 2 * (points[rows[:CENTRES]] @ points[rows].T)
+        near = gaps <= radius * radius
+        free = np.ones(len(rows), bool)
+        for i in range(len(near)):
+            if free[i]:
+                own = free & near[i]
+                own[i] = False
+                free[i] = False
+                if own.any():
+                    free &= ~own
+                    balls.append(np.concatenate([rows[i:i + 1], rows[own]]))
+                else:
+                    alone.append(rows[i])
+        rows, squares = rows[free], squares[free]
+    return balls, np.array(alone, np.int64)
+
+
 class TopK:
     """The best ``k`` rows for each query so far; ties go to the smaller id."""
 
@@ -63,6 +84,8 @@ class TopK:
         self.queries, self.query_ids, self.points, self.ids, self.k = queries, query_ids, points, ids, k
         self.scores = np.full((len(queries), k), -np.inf)
         self.found = np.full((len(queries), k), np.iinfo(np.int64).max)
+        #: Pairs of query and point whose product was taken.
+        self.compared = 0
 
     def search(self) -> None:
         """Visit pairs of nodes, the most promising first, and skip those that can't matter."""
@@ -92,6 +115,7 @@ class TopK:
         return reach + 1e-9 * (1 + group.norm + group.radius) * (1 + data.norm + data.radius)
 
     def _compare(self, rows: np.ndarray, data: np.ndarray) -> None:
+        self.compared += len(rows) * len(data)
         for at in range(0, len(data), 4096):
             own = data[at:at + 4096]
             scores = self.queries[rows] @ self.points[own].T

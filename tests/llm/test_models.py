@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 from gridlens.llm import simple8b
 from gridlens.llm.chat_examples import chat_examples, conversation_digests
 from gridlens.llm.class_model import score_documents
+from gridlens.llm.cover_tree import TopK
 from gridlens.llm.gated_network import GatedNetwork
 from gridlens.llm.token_files import read_token_files, write_token_files
 from gridlens.llm.toxicity import held_out, toxicity_scores, train_model
@@ -153,3 +154,17 @@ def test_vector_search_equals_full_scan(spark):
         for rank, i in enumerate(np.lexsort((np.arange(900), -scores))[:5], 1):
             expected.add((q, rank, int(i), int(scores[i])))
     assert set(map(tuple, top_products(frame).collect())) == expected
+
+
+def test_cover_tree_skips_most_pairs_of_clustered_vectors():
+    rng = np.random.default_rng(8)
+    centres = rng.integers(-2000, 2000, (60, 16))
+    points = (centres[rng.integers(0, 60, 8000)] + rng.integers(-40, 40, (8000, 16))).astype(float)
+    ids = np.arange(8000)
+    search = TopK(points[::20], ids[::20], points, ids, 5)
+    search.search()
+    assert search.compared < 0.3 * 400 * 8000
+    scores = points[::20] @ points.T
+    scores[np.arange(400), ids[::20]] = -np.inf
+    for q in range(400):
+        assert search.found[q].tolist() == np.lexsort((ids, -scores[q]))[:5].tolist()
