@@ -4,10 +4,12 @@ import hashlib
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from gridlens.llm.near_duplicates import keep_one_per_group, near_duplicates
-from gridlens.llm.packing import pack_documents, packed_documents
+from gridlens.llm.packing import _pack, pack_documents, packed_documents
 from gridlens.llm.quality_rules import keep_good, measure, quality_verdicts
 from gridlens.llm.repeated_passages import removal_digests, remove_repeats
 
@@ -160,6 +162,33 @@ def test_packing_places_every_word_once(docs):
         assert not {1, 2} <= {p.doc_id for p in own}
 
 
+@pytest.mark.parametrize("n_sources", [1, 7])
+def test_short_documents_fill_their_bins(spark, n_sources):
+    docs = spark.createDataFrame([(i, f"word{i}", f"s{i % n_sources}") for i in range(6000)],
+                                 "doc_id long, text string, source string")
+    assert pack_documents(docs).select("bin_id").distinct().count() <= 6
+
+
+def test_packing_takes_the_tightest_bin_without_conflict():
+    # Made up: lengths, copies and clusters; one source, so places never run out.
+    rng = np.random.default_rng(3)
+    n = 400
+    lengths = np.sort(rng.integers(1, 100, n))[::-1]
+    copies, clusters = rng.integers(0, 300, n), [int(c) if c < 40 else None for c in rng.integers(0, 200, n)]
+    found = _pack(pa.table({"doc_id": np.arange(n), "first_word": np.zeros(n, np.int64), "n_words": lengths,
+                            "source": ["a"] * n, "copy": copies, "cluster": pa.array(clusters, pa.int64()),
+                            "shard_key": np.arange(n), "shard": np.zeros(n, np.int64)}), 200).to_pylist()
+    bins = {}
+    for place in found:
+        i, length = place["doc_id"], place["n_words"]
+        fits = [200 - sum(lengths[j] for j in own) for own in bins.values()
+                if sum(lengths[j] for j in own) + length <= 200
+                and not any(copies[i] == copies[j] or clusters[i] is not None and clusters[i] == clusters[j] for j in own)]
+        own = bins.setdefault(place["bin_id"], [])
+        assert 200 - place["position"] == (min(fits) if fits else 200)
+        own.append(i)
+
+
 def test_packing_keeps_near_duplicates_apart(spark, tmp_path):
     # Made up: forty copies of one text, each with one word changed, and forty other texts.
     rows = [(i, f"{text(0, 99)} edit{i}" if i < 40 else text(1000 * i, 100), f"s{i}") for i in range(80)]
