@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Order that picks the kept revision of a point: the latest fetch, then (for rows of
@@ -38,3 +38,15 @@ def latest_values(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     return (raw.where(F.col("value").isNotNull()).groupBy(*keys)
             .agg(F.max_by("value", "fetched_at").alias("value")))
+
+
+def latest_in_all_and_part(df: DataFrame, keys: Sequence[str], part: Column,
+                           order: Sequence[str] = LATEST_ORDER) -> DataFrame:
+    """The latest row of each key among all rows and among those that satisfy ``part``.
+
+    Returns the keys and two structs of the ``order`` columns, ``in_all`` and ``in_part``.  The
+    second is null where no row of the key satisfies ``part``.  One aggregation finds both, so
+    comparing two states of the revision log needs no join.
+    """
+    packed = F.struct(*order)
+    return df.groupBy(*keys).agg(F.max(packed).alias("in_all"), F.max(F.when(part, packed)).alias("in_part"))

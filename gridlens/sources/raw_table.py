@@ -4,16 +4,23 @@ from __future__ import annotations
 
 import math
 import uuid
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridlens.schemas import RAW_COLUMNS, RAW_SCHEMA
-from gridlens.sources.sinks import append_raw
+from gridlens.sources.sinks import append_raw, path_exists
 from gridlens.sources.tables import read_raw
 
 LAYOUT = ["ingestion_date", "filter_id", "region", "timestamp_ms"]
 
 
+def loaded_between(first: date, last: date) -> Column:
+    """Whether a row was loaded on one of these dates; never null."""
+    return F.coalesce(F.col("ingestion_date").between(first, last), F.lit(False))
+
+
 class RawTable:
     """Raw rows below ``path``, partitioned by ingestion date.
 
@@ -22,6 +29,10 @@ class RawTable:
     first and that one file last, so whenever a job stops, readers find the old table or the
     new one, whole.  This needs no rename and therefore also holds on object stores.
 
+    Rows that were withdrawn lie in ``_withdrawn``, in a folder named like the data folder
+    that was written with it.  The one version file thus publishes both, and no stop can
+    leave a row in both tables or in neither.
+
     One job at a time may write.  Earlier folders stay for jobs that still read them; the
     table's owner removes them.
     """
@@ -72,6 +83,36 @@ class RawTable:
             stored_bytes = fs.getContentSummary(path).getLength()
             self.replace(compacted(read_raw(self.spark, folder), math.ceil(stored_bytes / file_bytes)))
 
+    def withdrawn(self) -> DataFrame:
+        """The rows that were withdrawn and not put back, repeats included."""
+        for version in reversed(self._versions()):
+            path = self._withdrawn_path(version.split(".")[1])
+            if path_exists(self.spark, path):
+                return read_raw(self.spark, path)
+        return self.spark.createDataFrame([], RAW_SCHEMA)
+
+    def withdraw(self, first: date, last: date) -> None:
+        """Move all rows that were loaded from ``first`` to ``last`` to the withdrawn rows."""
+        self._move(self.read(), self.withdrawn(), first, last, back=False)
+
+    def put_back(self, first: date, last: date) -> None:
+        """Move the withdrawn rows of these ingestion dates back to the table."""
+        self._move(self.withdrawn(), self.read(), first, last, back=True)
+
+    def _move(self, source: DataFrame, target: DataFrame, first: date, last: date, back: bool) -> None:
+        chosen = loaded_between(first, last)
+        if source.where(chosen).isEmpty():
+            return
+        left, grown = source.where(~chosen), target.unionByName(source.where(chosen))
+        rows, withdrawn = (grown, left) if back else (left, grown)
+        folder = self._new_folder()
+        withdrawn.write.partitionBy("ingestion_date").parquet(self._withdrawn_path(folder.rsplit("/", 1)[1]))
+        rows.write.partitionBy("ingestion_date").parquet(folder)
+        self._publish(folder)
+
+    def _withdrawn_path(self, folder_name: str) -> str:
+        return f"{self.path}/_withdrawn/{folder_name}"
+
     def _new_folder(self) -> str:
         return f"{self.path}/rows-{uuid.uuid4().hex}"
 
