@@ -8,14 +8,16 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from gridlens.llm import simple8b
+from gridlens.llm import class_model, simple8b
 from gridlens.llm.chat_examples import chat_examples, conversation_digests
 from gridlens.llm.class_model import score_documents
 from gridlens.llm.cover_tree import TopK
 from gridlens.llm.gated_network import GatedNetwork
+from gridlens.llm.textbatch import split_words
 from gridlens.llm.token_files import read_token_files, write_token_files
 from gridlens.llm.toxicity import held_out, toxicity_scores, train_model
 from gridlens.llm.vector_search import top_products
@@ -168,3 +170,54 @@ def test_cover_tree_skips_most_pairs_of_clustered_vectors():
     scores[np.arange(400), ids[::20]] = -np.inf
     for q in range(400):
         assert search.found[q].tolist() == np.lexsort((ids, -scores[q]))[:5].tolist()
+
+
+def test_class_scores_equal_plain_python(spark, monkeypatch):
+    # Small tables, so that some words move on the driver, some in tasks, and some are rare.
+    monkeypatch.setattr(class_model, "EXCHANGE_WORDS", 20)
+    monkeypatch.setattr(class_model, "LOOKUP_WORDS", 60)
+    rng = np.random.default_rng(11)
+    # Made up: two kinds of words take turns, so a word's class tells the next one's.
+    texts = [" ".join(f"{'ab'[k % 2]}{int(rng.exponential(25))}" for k in range(30)) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = class_model.learn(docs)
+    training = [t.split() for i, t in enumerate(texts) if zlib.crc32(str(i).encode()) % 7 != 2]
+    counts = Counter(w for t in training for w in [*t, None])
+
+    def hashed(word):
+        return class_model.END if word is None else split_words(pa.array([word])).hashes[0]
+
+    rare = {r.word: r for r in model.rare.collect()}
+    classes, places = {}, {}
+    for word, n in counts.items():
+        place = int(model.lookup.index.find(np.array([hashed(word)]))[0])
+        row = rare.get(int(np.int64(np.uint64(hashed(word)))))
+        assert (place < 0) == (row is not None) and n == (row.n if row else model.lookup.counts[place])
+        classes[word], places[word] = (row["class"] if row else int(model.lookup.classes[place])), place
+    # All chances after any class add up to 1, an unseen word's included.
+    for before in (0, class_model.END_CLASS, class_model.RARE):
+        total = sum((n + 1) * 10 ** model.chances[before, classes[w]] for w, n in counts.items())
+        assert total + 10 ** model.chances[before, class_model.RARE] == pytest.approx(1, abs=0.02)
+    gains = []
+    for r in class_model.score_documents(docs).collect():
+        score, before = 0.0, class_model.END_CLASS
+        for word in [*texts[r.doc_id].split(), None]:
+            score += math.log10(counts[word] + 1) + model.chances[before, classes.get(word, class_model.RARE)]
+            before = classes[word] if places.get(word, -1) >= 0 else class_model.RARE
+        assert r.score == pytest.approx(score)
+        if r.held_out:
+            gains.append((r.score - r.base_score) / r.n_tokens)
+    # Knowing which kind comes next is worth up to log10(2) = 0.3 per word, after a rare word nothing.
+    assert np.mean(gains) > 0.05
+
+
+def test_exchange_separates_words_by_their_neighbours():
+    # Made up: even words stand before odd ones and after them.
+    n = 40
+    classes = np.arange(n) // 2 % 2
+    for _ in range(6):
+        follows = np.where(np.add.outer(np.arange(n), np.arange(n)) % 2, 5.0, 0.0)
+        member = np.eye(class_model.WIDTH)[classes]
+        near = follows @ member
+        classes = class_model.exchange(classes, near, near, member.T @ follows @ member)
+    assert not set(classes[::2]) & set(classes[1::2])
