@@ -39,6 +39,7 @@ WIDTH = CLASSES + 2
 #: Stands for a neighbour that has no say in a word's class.
 NONE = WIDTH
 
+_USES = "word long, before short, after short"
 _PARTIALS = ("row long, doc_id long, held_out boolean, word long, before int, n_tokens long, "
              "n_known long, base_score double, score double")
 
@@ -105,20 +106,38 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield counted()
 
 
-def _class_contexts(lookup: Lookup) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _ranks(lookup: Lookup) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The training texts as ranks in the lookup table, so that each round needn't split them again."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for hashes in _training(batches):
+            yield pa.RecordBatch.from_arrays([pa.array([lookup.index.find(hashes).tobytes()])], ["ranks"])
+
+    return encode
+
+
+def _read_ranks(batches: Iterator[pa.RecordBatch], classes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ranks and classes of consecutive tokens.  The end has rank 0, a word outside the table -1."""
+    known = np.append(classes, RARE)
+    for batch in batches:
+        for ranks in batch["ranks"]:
+            found = np.frombuffer(ranks.as_buffer(), np.int32)
+            yield found, known[found]
+
+
+def _class_contexts(lookup_classes: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Count the classes left and right of each exchange word, and all class pairs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = np.zeros(WIDTH * WIDTH, np.int64)
         near = np.zeros((2, EXCHANGE_WORDS * WIDTH), np.int64)
-        for hashes in _training(batches):
-            found, classes = lookup.find(hashes)
+        for found, classes in _read_ranks(batches, lookup_classes):
             before = _before(classes)
             pairs += np.bincount(before * WIDTH + classes, minlength=len(pairs))
             exchanged = np.flatnonzero((found >= 0) & (found < EXCHANGE_WORDS))
             word = found[exchanged].astype(np.int64) * WIDTH
             near[0] += np.bincount(word + before[exchanged], minlength=near.shape[1])
-            inner = hashes[exchanged] != END
+            inner = found[exchanged] != 0
             near[1] += np.bincount(word[inner] + classes[exchanged[inner] + 1], minlength=near.shape[1])
         for side, cells in enumerate([near[0], near[1], pairs]):
             full = np.flatnonzero(cells)
@@ -129,8 +148,8 @@ def _class_contexts(lookup: Lookup) -> Callable[[Iterator[pa.RecordBatch]], Iter
     return count
 
 
-def _context_counts(docs: DataFrame, lookup: Lookup) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    cells = (docs.select("doc_id", "text").mapInArrow(_class_contexts(lookup), "side int, cell long, n long")
+def _context_counts(ranks: DataFrame, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    cells = (ranks.mapInArrow(_class_contexts(classes), "side int, cell long, n long")
              .groupBy("side", "cell").agg(F.sum("n").alias("n")).toArrow())
     side, cell, n = (cells[c].to_numpy() for c in ("side", "cell", "n"))
     out = [np.zeros((EXCHANGE_WORDS, WIDTH)), np.zeros((EXCHANGE_WORDS, WIDTH)), np.zeros((WIDTH, WIDTH))]
@@ -144,28 +163,46 @@ def _steps(pairs: np.ndarray) -> np.ndarray:
     return np.log10((pairs + 0.5) / (pairs.sum(1, keepdims=True) + 0.5 * pairs.shape[1]))
 
 
-def _best_classes(docs: DataFrame, lookup: Lookup, pairs: np.ndarray, rare: bool) -> DataFrame:
+def _frequent_words(lookup_classes: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Every use of a word that the lookup table holds but the driver doesn't move, by its rank."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found, classes in _read_ranks(batches, lookup_classes):
+            at = np.flatnonzero(found >= EXCHANGE_WORDS)
+            # No word here is an end, so a token follows.
+            yield _uses(found[at], _before(classes)[at], classes[at + 1])
+
+    return find
+
+
+def _rare_words(lookup: Lookup) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Every use of a word outside the lookup table.  Its class has no effect on the next word."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for hashes in _training(batches):
+            found, classes = lookup.find(hashes)
+            at = np.flatnonzero(found < 0)
+            yield _uses(hashes[at].view(np.int64), _before(classes)[at], np.full(len(at), NONE))
+
+    return find
+
+
+def _uses(words: np.ndarray, before: np.ndarray, after: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(words, pa.int64()), pa.array(before, pa.int16()), pa.array(after, pa.int16())], ["word", "before", "after"])
+
+
+def _best_classes(uses: DataFrame, pairs: np.ndarray) -> DataFrame:
     """The class that fits each word's neighbours best, given how often classes follow each other.
 
-    Covers all words outside the lookup table if ``rare``, else those in it that the driver
-    doesn't move.  Returns one row per word with its class and count, and rows without a word
-    that count these words' classes after each class ``before``.
+    Returns one row per word with its class and count, and rows without a word that count these
+    words' classes after each class ``before``.
     """
     steps = _steps(pairs)
     # A class takes part by how much likelier it makes the word: large classes share their chance.
     left = steps[:, :CLASSES] - np.log10(pairs[:, :CLASSES].sum(0) + 1)
     right = np.vstack([steps[:CLASSES].T, np.zeros(CLASSES)])
 
-    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for hashes in _training(batches):
-            found, classes = lookup.find(hashes)
-            at = np.flatnonzero(found < 0 if rare else (found >= EXCHANGE_WORDS))
-            # No word here is an end, so a token follows.  After a rare word, its class has no effect.
-            after = np.full(len(at), NONE) if rare else classes[at + 1]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[at].view(np.int64)), pa.array(_before(classes)[at].astype(np.int16)),
-                 pa.array(after.astype(np.int16))], ["word", "before", "after"])
-
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A word's rows may go on in the next batch, so its sums wait until another word comes.
         last, fit, seen = None, np.zeros(CLASSES), np.zeros(WIDTH, np.int64)
@@ -198,8 +235,7 @@ def _best_classes(docs: DataFrame, lookup: Lookup, pairs: np.ndarray, rare: bool
         np.add.at(total, (before, classes[row]), counts[row, before])
         return _class_rows(words, classes, None, counts.sum(1))
 
-    return (docs.mapInArrow(occurrences, "word long, before short, after short")
-            .repartition("word").sortWithinPartitions("word")
+    return (uses.repartition("word").sortWithinPartitions("word")
             .mapInArrow(choose, "word long, class int, before int, n long"))
 
 
@@ -273,17 +309,19 @@ def learn(docs: DataFrame) -> ClassModel:
     classes[:1] = END_CLASS
     lookup = Lookup(HashIndex(), classes, top["n"].to_numpy())
     lookup.index.add(words.view(np.uint64))
+    ranks = stored(docs.mapInArrow(_ranks(lookup), "ranks binary"), "ranks")
     for _ in range(EXCHANGE_ROUNDS):
-        left, right, pairs = _context_counts(docs, lookup)
+        left, right, pairs = _context_counts(ranks, lookup.classes)
         lookup.classes[:moving] = exchange(lookup.classes[:moving], left[:moving], right[:moving], pairs)
-    pairs = _context_counts(docs, lookup)[2]
+    pairs = _context_counts(ranks, lookup.classes)[2]
     if len(words) > EXCHANGE_WORDS:
         for _ in range(TASK_ROUNDS):
-            best = _best_classes(docs, lookup, pairs, rare=False).where("word is not null").toArrow()
-            lookup.classes[lookup.index.find(best["word"].to_numpy().view(np.uint64))] = best["class"].to_numpy()
-            pairs = _context_counts(docs, lookup)[2]
+            uses = ranks.mapInArrow(_frequent_words(lookup.classes), _USES)
+            best = _best_classes(uses, pairs).where("word is not null").toArrow()
+            lookup.classes[best["word"].to_numpy()] = best["class"].to_numpy()
+            pairs = _context_counts(ranks, lookup.classes)[2]
 
-    rare = stored(_best_classes(docs, lookup, pairs, rare=True), "classes")
+    rare = stored(_best_classes(docs.mapInArrow(_rare_words(lookup), _USES), pairs), "classes")
     pairs = pairs[:, :RARE]
     sizes = np.bincount(lookup.classes, minlength=RARE)
     for own, before, n in (rare.groupBy("class", "before")
