@@ -14,6 +14,9 @@ from gridlens.sources.sinks import append_raw, path_exists
 from gridlens.sources.tables import read_raw
 
 LAYOUT = ["ingestion_date", "filter_id", "region", "timestamp_ms"]
+#: Rows that one task of a compaction sorts.  Parquet stores a row in a few bytes, so the size of
+#: stored files says little about the memory that their rows take.
+TASK_ROWS = 1_000_000
 
 
 def loaded_between(first: date, last: date) -> Column:
@@ -76,12 +79,18 @@ class RawTable:
         self._publish(folder)
 
     def compact(self, file_bytes: int = 256 << 20) -> None:
-        """Drop exact copies and merge small files into files of about ``file_bytes``."""
+        """Drop exact copies and merge the small files of each ingestion date.
+
+        A date gets one file, or several once it has more than ``file_bytes`` or than one task
+        can sort.
+        """
         folder = self.folder()
         if folder:
             path, fs = self._files(folder)
             stored_bytes = fs.getContentSummary(path).getLength()
-            self.replace(compacted(read_raw(self.spark, folder), math.ceil(stored_bytes / file_bytes)))
+            rows = read_raw(self.spark, folder)
+            parts = max(math.ceil(stored_bytes / file_bytes), math.ceil(rows.count() / TASK_ROWS))
+            self.replace(compacted(rows, parts))
 
     def withdrawn(self) -> DataFrame:
         """The rows that were withdrawn and not put back, repeats included."""

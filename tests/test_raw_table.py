@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridlens.plans import raw_maintenance
 from gridlens.schemas import RAW_SCHEMA
+from gridlens.sources import raw_table
 from gridlens.sources.raw_table import RawTable
 from tests.compare import assert_same_rows
 
@@ -61,3 +62,14 @@ def test_a_stop_leaves_the_old_table_whole(spark, tmp_path, monkeypatch):
     assert rows(RawTable(spark, table.path).read()) == before
     table.compact()
     assert rows(table.read()) == before
+
+
+def test_no_task_of_a_compaction_takes_all_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(raw_table, "TASK_ROWS", 50, raising=False)
+    table = RawTable(spark, str(tmp_path / "raw"))
+    table.append(load(spark, 1, [("DE", i, float(i)) for i in range(400)]))
+    before = rows(table.read())
+    table.compact()
+    assert rows(table.read()) == before
+    stored = table.read().groupBy(F.input_file_name()).count().collect()
+    assert len(stored) >= 6 and max(r["count"] for r in stored) <= 100
