@@ -13,15 +13,23 @@ from gridlens.sources.landing import (
 from gridlens.sources.sinks import path_exists
 
 QUARANTINE_COLUMNS = ["file_path", "line_no", "line", "reason"]
+#: Text that one micro-batch takes unless told otherwise.  Landed files are small, and every
+#: micro-batch costs a few seconds whatever it holds, so a count of files is a poor measure.
+BATCH_BYTES = 1 << 30
 
 
 def landing_file_stream(spark: SparkSession, landing_root: str,
                         files_per_trigger: int | None = None) -> DataFrame:
-    """The lines of landed files; all lines of a file arrive together, exactly once."""
+    """The lines of landed files; all lines of a file arrive together, exactly once.
+
+    A micro-batch takes ``files_per_trigger`` files, or else files of ``BATCH_BYTES`` in all.
+    """
     reader = (spark.readStream.format("text")
               .option("recursiveFileLookup", True).option("pathGlobFilter", "*.jsonl"))
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return placed_lines(reader.load(landing_root), landing_root)
 
 
@@ -38,15 +46,17 @@ def ingest_landing(spark: SparkSession, landing_root: str, raw_path: str, quaran
 
     By default the call returns when all files there are loaded.  Without ``available_now``
     it returns the running query, which looks for files all the time or once per interval of
-    ``every`` (such as ``10 minutes``), ``files_per_trigger`` at a time.
+    ``every`` (such as ``10 minutes``).
     """
     lines = landing_file_stream(spark, landing_root.rstrip("/"), files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_lines(counted(batch)).cache()
         try:
-            (good_records(parsed).write.mode("overwrite").partitionBy("ingestion_date")
-             .parquet(f"{raw_path}/batch_id={batch_id}"))
+            # Ranges of dates give each date one file or a few, however many tasks read the lines.
+            (good_records(parsed).repartitionByRange("ingestion_date", "filter_id", "region", "timestamp_ms")
+             .sortWithinPartitions("ingestion_date", "filter_id", "region")
+             .write.mode("overwrite").partitionBy("ingestion_date").parquet(f"{raw_path}/batch_id={batch_id}"))
             bad = with_line_numbers(parsed.where(F.col("reason").isNotNull()), parsed)
             bad_lines(bad).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
         finally:

@@ -153,6 +153,18 @@ def test_landing_stream_matches_batch_load_across_restart(spark, tmp_path):
     assert again.count() == 0 and loaded_rows(spark, f"{out}/b_raw", f"{out}/b_log").count() == 4
 
 
+def test_landed_files_of_one_date_share_a_batch_and_a_stored_file(spark, tmp_path):
+    for i in range(12):
+        write_file(str(tmp_path / "land"), f"raw/{i}.jsonl", [GOOD.replace("1704067200000", str(1704067200000 + i))])
+    spark.conf.set("spark.sql.files.openCostInBytes", str(64 << 20))
+    try:
+        ingest_landing(spark, *(str(tmp_path / d) for d in ("land", "raw", "quarantine", "checkpoint")))
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert read_stream_raw(spark, str(tmp_path / "raw")).count() == 12
+    assert len(list((tmp_path / "raw").glob("batch_id=*/ingestion_date=*/*.parquet"))) == 1
+
+
 def test_a_load_that_stops_before_it_is_logged_counts_once(spark, tmp_path, monkeypatch):
     lines = spark.createDataFrame([("f", 1, GOOD), ("f", 2, TRUNCATED)], "file_path string, line_no long, line string")
     paths = [str(tmp_path / name) for name in ("raw", "quarantine", "log")]
