@@ -24,13 +24,14 @@ def exact_medians(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     valued = df.where(F.col(column).isNotNull()).select(*keys, F.col(column).alias("_v"))
     sketch = valued.groupBy(*keys).agg(F.percentile_approx("_v", list(MIDDLE), 2000).alias("_cut"))
     part = F.when(F.col("_v") < F.col("_cut")[0], 0).when(F.col("_v") <= F.col("_cut")[1], 1).otherwise(2)
-    counts = (valued.join(sketch, keys).withColumn("_part", part)
-              .groupBy(*keys, "_part", "_v").agg(F.count("*").alias("_n")))
+    # Rows pass through both joins and the count of the parts in a stream, so a task's memory
+    # follows the number of groups and their middle parts, not the rows.
+    split = valued.join(sketch.hint("shuffle_hash"), keys).select(*keys, "_v", part.alias("_in"))
 
     # At most three rows per group reach these windows.
     by_part = Window.partitionBy(*keys).orderBy("_part")
     whole = Window.partitionBy(*keys)
-    parts = (counts.groupBy(*keys, "_part").agg(F.sum("_n").alias("_size"))
+    parts = (split.groupBy(*keys, F.col("_in").alias("_part")).agg(F.count("*").alias("_size"))
              .withColumn("_upto", F.sum("_size").over(by_part))
              .withColumn("_total", F.sum("_size").over(whole))
              .withColumn("_low", F.floor((F.col("_total") + 1) / 2))
@@ -39,7 +40,8 @@ def exact_medians(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
              .where((F.col("_before") < F.col("_high")) & (F.col("_upto") >= F.col("_low")))
              .select(*keys, "_part", "_before", "_low", "_high"))
     in_order = Window.partitionBy(*keys, "_part").orderBy("_v")
-    ranked = (counts.join(parts, [*keys, "_part"])
+    ranked = (split.join(parts.hint("shuffle_hash"), keys).where(F.col("_in") == F.col("_part"))
+              .groupBy(*keys, "_part", "_before", "_low", "_high", "_v").agg(F.count("*").alias("_n"))
               .withColumn("_last", F.col("_before") + F.sum("_n").over(in_order))
               .withColumn("_first", F.col("_last") - F.col("_n") + 1))
 

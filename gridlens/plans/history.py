@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,6 +14,8 @@ from gridlens.sources.tables import read_observations
 
 POINT = ["filter_id", "region", "resolution", "timestamp_ms"]
 DAY_MS = 86_400_000
+#: Rows that one task puts in order.
+TASK_ROWS = 1_000_000
 HISTORY_COLUMNS = [*POINT, "known_from", "known_until", "value"]
 
 
@@ -27,8 +30,9 @@ def value_changes(raw: DataFrame) -> DataFrame:
     task, and a table written from the result is clustered by point.
     """
     in_order = Window.partitionBy(*POINT).orderBy("fetched_at", "value")
+    parts = max(math.ceil(raw.count() / TASK_ROWS), raw.sparkSession.sparkContext.defaultParallelism)
     valued = (raw.where(F.col("value").isNotNull()).select(*POINT, "fetched_at", "value")
-              .repartitionByRange(*POINT))
+              .repartitionByRange(parts, *POINT))
     fetches = (valued.withColumn("_next", F.lead("fetched_at").over(in_order))
                .where(F.col("_next").isNull() | (F.col("_next") > F.col("fetched_at"))))
     return (fetches.withColumn("previous", F.lag("value").over(in_order))

@@ -94,3 +94,20 @@ def test_medians_stay_exact_when_the_sketch_is_useless(spark, monkeypatch):
     values = [float(i * i) for i in range(501)]
     df = spark.createDataFrame([("a", v) for v in values], "k string, v double")
     assert exact_medians(df, ["k"], "v").first().median == median(values)
+
+
+def test_medians_look_groups_up_instead_of_sorting_them(spark):
+    df = spark.range(1000).select(F.lit(1).alias("k"), F.col("id").cast("double").alias("v"))
+    found = exact_medians(df, ["k"], "v")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    assert found.first().median == 499.5
+
+
+def test_value_changes_get_more_tasks_with_more_rows(spark, tiny_dir, monkeypatch):
+    raw = read_observations(spark, tiny_dir)
+    whole = sorted(map(repr, value_changes(raw).collect()))
+    monkeypatch.setattr(history, "TASK_ROWS", 500, raising=False)
+    changes = value_changes(raw)
+    assert changes.rdd.getNumPartitions() >= raw.count() // 500
+    assert sorted(map(repr, changes.collect())) == whole
