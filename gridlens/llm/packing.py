@@ -5,7 +5,6 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
-from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +18,6 @@ from gridlens.sources.tables import read_table
 CAPACITY = 2048
 #: Pieces that one task packs; more documents make more tasks, not larger ones.
 SHARD_PIECES = 16_000
-#: Places of a bin that its source bitmap tells apart, at least.
-LEAST_PLACES = 128
 
 _PIECES = "doc_id long, first_word long, n_words long, source string, copy long, shard_key long"
 _PLACES = "bin_id long, position int, doc_id long, first_word long, n_words long"
@@ -32,8 +29,9 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, clusters: DataFram
     ``docs`` needs ``doc_id``, ``text`` and ``source``; other columns are ignored.  A document
     longer than a bin is cut into full pieces and a rest.  Pieces go, longest first, into the
     tightest bin that has room and no conflict: a bin never holds two documents with the same
-    words or of the same cluster, and no source takes more of a bin's places than its share of
-    all pieces allows.  ``clusters`` (doc_id, cluster) names the documents that are copies of
+    words or of the same cluster.  Nor does a source take more of a bin than its share: where k
+    pieces of a length fill a bin, a source with a fifth of all pieces has at most k / 5 places,
+    rounded up.  ``clusters`` (doc_id, cluster) names the documents that are copies of
     each other in other words; those it leaves out are in no cluster.  Random shards are packed
     side by side.
 
@@ -90,22 +88,19 @@ def _pack(table: pa.Table, capacity: int) -> pa.Table:
     table = table.sort_by([("n_words", "descending"), ("shard_key", "ascending"), ("doc_id", "ascending")])
     sources, lengths = table["source"].to_pylist(), table["n_words"].to_pylist()
     copies = [a | b for a, b in zip(*_group_bits(table["copy"], table["cluster"]))]
+    # A source's bits in a bin's bitmap stand for its places there, as many as it may ever take.
     share = Counter(sources)
-    # Twice the pieces of an average bin, so that short pieces can fill one too.  A source with a
-    # third of the pieces gets a third of the places, each with its own bit, and takes them in turn.
-    places = max(LEAST_PLACES, 2 * capacity * len(sources) // sum(lengths))
-    slots = {s: -(-places * n // len(sources)) for s, n in share.items()}
-    turns = {s: cycle(range(first, first + slots[s]))
-             for s, first in zip(share, np.cumsum([0, *slots.values()]).tolist())}
+    places = {s: _places(n, len(sources), capacity, lengths[-1]) for s, n in share.items()}
+    first = dict(zip(share, np.cumsum([0, *places.values()]).tolist()))
     room: list[tuple[int, int]] = []
     taken: list[tuple[int, int]] = []
     bins, positions = [], []
     for source, length, copy in zip(sources, lengths, copies):
-        place = 1 << next(turns[source])
+        allowed = ((1 << _places(share[source], len(sources), capacity, length)) - 1) << first[source]
         at = bisect_left(room, (length, -1))
         while at < len(room):
             held, held_copies = taken[room[at][1]]
-            if not held & place and not held_copies & copy:
+            if allowed & ~held and not held_copies & copy:
                 break
             at += 1
         if at < len(room):
@@ -114,7 +109,8 @@ def _pack(table: pa.Table, capacity: int) -> pa.Table:
         else:
             left, number, held, held_copies = capacity, len(taken), 0, 0
             taken.append((0, 0))
-        taken[number] = held | place, held_copies | copy
+        free = allowed & ~held
+        taken[number] = held | free & -free, held_copies | copy
         if left > length:
             insort(room, (left - length, number))
         bins.append((shard << 32) + number)
@@ -124,6 +120,15 @@ def _pack(table: pa.Table, capacity: int) -> pa.Table:
                      "n_words": table["n_words"]})
 
 
+def _places(pieces: int, all_pieces: int, capacity: int, length: int) -> int:
+    """How many pieces a bin may hold of a source with so many of ``all_pieces``.
+
+    That is the source's share, rounded up, of as many pieces of ``length`` as fill a bin.
+    Pieces come longest first, so a bin gets more places as they get shorter.
+    """
+    return -(-capacity * pieces // (all_pieces * length))
+
+
 def _group_bits(*columns: pa.ChunkedArray) -> list[list[int]]:
     """For each column a bitmap per row: one bit per value that several rows share, else 0.
 

@@ -189,6 +189,18 @@ def test_packing_takes_the_tightest_bin_without_conflict():
         own.append(i)
 
 
+def test_packing_gives_no_source_more_than_its_share_of_a_bin():
+    # Made up: ten pieces fill a bin; half of them are of one source, the others of five.
+    n = 600
+    sources = ["big" if i < n // 2 else f"s{i % 5}" for i in range(n)]
+    found = _pack(pa.table({"doc_id": np.arange(n), "first_word": np.zeros(n, np.int64), "n_words": np.full(n, 20),
+                            "source": sources, "copy": np.arange(n), "cluster": pa.nulls(n, pa.int64()),
+                            "shard_key": np.arange(n), "shard": np.zeros(n, np.int64)}), 200).to_pylist()
+    held = Counter((place["bin_id"], sources[place["doc_id"]]) for place in found)
+    assert all(count <= (5 if source == "big" else 1) for (_, source), count in held.items())
+    assert len({place["bin_id"] for place in found}) == 60
+
+
 def test_packing_keeps_near_duplicates_apart(spark, tmp_path):
     # Made up: forty copies of one text, each with one word changed, and forty other texts.
     rows = [(i, f"{text(0, 99)} edit{i}" if i < 40 else text(1000 * i, 100), f"s{i}") for i in range(80)]
