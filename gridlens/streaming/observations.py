@@ -14,16 +14,24 @@ from gridlens.session import run_dir
 from gridlens.sources.keyed import POINT, LatestValues, event_year, rewrite_partitions
 from gridlens.sources.sinks import path_exists, read_back
 
+#: Parquet data that one micro-batch takes unless told otherwise.  Every micro-batch opens and
+#: saves the whole state's partitions, so many small ones cost far more than a few large ones.
+BATCH_BYTES = 1 << 30
 DAILY_PRICE_COLUMNS = ["filter_id", "region", "date", "avg_price", "n"]
 
 
 def raw_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
                files_per_trigger: int | None = None) -> DataFrame:
-    """Raw rows arriving as Parquet files in ``folder`` (matching ``pattern``)."""
+    """Raw rows arriving as Parquet files in ``folder`` (matching ``pattern``).
+
+    A micro-batch takes ``files_per_trigger`` files, or else files of ``BATCH_BYTES`` in all.
+    """
     reader = spark.readStream.schema(RAW_SCHEMA).option("pathGlobFilter", pattern) \
         .option("recursiveFileLookup", "true")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return reader.parquet(folder)
 
 

@@ -13,6 +13,7 @@ from gridlens.plans.staging import clean_series
 from gridlens.schemas import RAW_COLUMNS, RAW_SCHEMA
 from gridlens.sources.keyed import LatestValues
 from gridlens.sources.landing import parse_lines, read_landing_lines
+from gridlens.streaming import landing, observations
 from gridlens.streaming.landing import compare_loads, ingest_landing, read_quarantine, read_stream_raw
 from gridlens.streaming.observations import (
     raw_stream, read_daily_prices, stream_daily_prices, stream_latest_values, stream_load_counts,
@@ -230,3 +231,28 @@ def test_quoted_numbers_still_load(spark):
     parsed = parse_lines(spark.createDataFrame(rows, "file_path string, line_no long, line string"))
     got = {r.line_no: (r.reason, r.filter_id, r.timestamp_ms, r.value, r.region) for r in parsed.collect()}
     assert got == {1: (None, 7710, 1704067200000, 12.5, "DE"), 2: (None, 7710, 1704067200000, None, "DE")}
+
+
+def test_observation_batches_are_cut_by_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(observations, "BATCH_BYTES", 1)
+    source = str(tmp_path / "arriving")
+    write_batches(spark, source, BATCHES)
+    query = stream_load_counts(raw_stream(spark, source), str(tmp_path / "counts"), str(tmp_path / "checkpoint"))
+    assert sum(p["numInputRows"] > 0 for p in query.recentProgress) == 3
+    assert sum(r["rows"] for r in spark.read.parquet(str(tmp_path / "counts")).collect()) == sum(map(len, BATCHES))
+
+
+def test_landed_files_are_looked_up_in_few_tasks(spark, tmp_path):
+    for i in range(60):
+        (tmp_path / "landing" / str(i)).mkdir(parents=True)
+        # Made up: a line that can't be loaded.
+        (tmp_path / "landing" / str(i) / "a.jsonl").write_text("no json\n")
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    most = 4 * spark.sparkContext.defaultParallelism
+    with landing.few_listing_tasks(spark):
+        assert int(spark.conf.get(setting)) <= most
+    assert spark.conf.get(setting) == before
+    landing.ingest_landing(spark, *(str(tmp_path / name) for name in ("landing", "raw", "quarantine", "checkpoint")))
+    assert spark.conf.get(setting) == before
+    assert landing.read_quarantine(spark, str(tmp_path / "quarantine")).count() == 60
