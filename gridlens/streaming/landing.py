@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -17,6 +20,19 @@ QUARANTINE_COLUMNS = ["file_path", "line_no", "line", "reason"]
 #: micro-batch costs a few seconds whatever it holds, so a count of files is a poor measure.
 BATCH_BYTES = 1 << 30
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+@contextmanager
+def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """Let Spark look up many small files in a few tasks per core instead of one task per file."""
+    before = spark.conf.get(_LISTING_TASKS)
+    spark.conf.set(_LISTING_TASKS, str(min(int(before), 4 * spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        spark.conf.set(_LISTING_TASKS, before)
+
 
 def landing_file_stream(spark: SparkSession, landing_root: str,
                         files_per_trigger: int | None = None) -> DataFrame:
@@ -67,9 +83,10 @@ def ingest_landing(spark: SparkSession, landing_root: str, raw_path: str, quaran
         writer = writer.trigger(availableNow=True)
     elif every:
         writer = writer.trigger(processingTime=every)
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
+    with few_listing_tasks(spark):
+        query = writer.start()
+        if available_now:
+            query.awaitTermination()
     return query
 
 
