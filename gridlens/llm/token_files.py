@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,17 +29,34 @@ _BLANK_OR_WIDE = np.zeros(256, bool)
 _BLANK_OR_WIDE[[9, 10, 11, 12, 13, 28, 29, 30, 31, 32, 0xC2, 0xE1, 0xE2, 0xE3]] = True
 
 
-def split_units(text: TextBytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Cut texts before single spaces, where a byte-level tokenizer always starts a new piece.
+_ALNUM = np.array([chr(b).isalnum() and b < 128 for b in range(256)])
+_MARKS = np.array([33 <= b < 127 and not chr(b).isalnum() for b in range(256)])
 
-    A cut needs a visible byte before the space, and after it a character that can't be a
-    blank.  Returns the units' start and end bytes and each text's first unit.
+
+def marks_to_cut(tokenizer: Tokenizer) -> np.ndarray:
+    """The punctuation bytes that never continue an added token after a letter or digit."""
+    marks = _MARKS.copy()
+    for token in tokenizer.get_added_tokens_decoder().values():
+        data = np.frombuffer(token.content.encode(), np.uint8)
+        marks[data[1:][_ALNUM[data[:-1]]]] = False
+    return marks
+
+
+def split_units(text: TextBytes, marks: np.ndarray = _MARKS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut texts where a byte-level tokenizer always starts a new piece.
+
+    That is before a single space, with a visible byte before it and after it a character that
+    can't be a blank, and between an ASCII letter or digit and one of ``marks``, so that a word
+    is the same unit whatever punctuation follows.  Returns the units' start and end bytes and
+    each text's first unit.
     """
     data, n = text.data, len(text.data)
     cut = np.zeros(n + 1, bool)
     if n > 2:
         visible = ~_BLANK_OR_WIDE[data]
         cut[1:n - 1] = (data[1:-1] == 32) & (visible[:-2] | (data[:-2] > 127)) & visible[2:]
+    if n > 1:
+        cut[1:n] |= _ALNUM[data[:-1]] & marks[data[1:]]
     cut[text.offsets] = True
     start = np.flatnonzero(cut[:n])
     return start, np.append(start[1:], n), np.searchsorted(start, text.offsets)
@@ -76,6 +94,15 @@ def _unit_encoder(tokenizer: Tokenizer) -> Callable[[list[bytes]], tuple[np.ndar
     return encode
 
 
+@lru_cache(maxsize=1)
+def _units_of(tokenizer_file: str, _changed: int) -> tuple[TokenCache, np.ndarray]:
+    """Ids of the units met so far, and where to cut, for all tasks that one process runs."""
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return TokenCache(_unit_encoder(tokenizer)), marks_to_cut(tokenizer)
+
+
 def write_token_files(docs: DataFrame, tokenizer_file: str, path: str) -> None:
     """Encode every text of ``docs`` and write all ids to ``path`` in ascending doc_id order.
 
@@ -89,16 +116,11 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str) -> None:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-
-        encode_units = _unit_encoder(tokenizer)
-        cache = TokenCache(encode_units)
+        cache, marks = _units_of(tokenizer_file, os.stat(tokenizer_file).st_mtime_ns)
         shard = TaskContext.get().partitionId()
         for part, batch in enumerate(chunks(batches)):
             text = TextBytes.of(batch["text"])
-            start, end, first = split_units(text)
+            start, end, first = split_units(text, marks)
             ids, counts = cache.lookup(text.data, start, end, SpanHasher.of_bytes(text.data)(start, end))
             bounds = per_text(counts, first)
             ids = np.insert(ids, bounds[1:], END_ID)

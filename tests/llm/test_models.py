@@ -17,8 +17,8 @@ from gridlens.llm.chat_examples import chat_examples, conversation_digests
 from gridlens.llm.class_model import score_documents
 from gridlens.llm.cover_tree import TopK
 from gridlens.llm.gated_network import GatedNetwork
-from gridlens.llm.textbatch import split_words
-from gridlens.llm.token_files import read_token_files, write_token_files
+from gridlens.llm.textbatch import TextBytes, split_words
+from gridlens.llm.token_files import marks_to_cut, read_token_files, split_units, write_token_files
 from gridlens.llm.toxicity import held_out, toxicity_scores, train_model
 from gridlens.llm.vector_search import top_products
 from gridlens.llm.word_bpe import encoding_digests
@@ -62,6 +62,20 @@ def test_token_files_round_trip(spark, docs, tmp_path):
     assert [r.start for r in rows] == [sum(r.n_tokens for r in rows[:i]) for i in range(len(rows))]
 
 
+def test_words_are_encoded_once_whatever_mark_follows(spark, tmp_path):
+    path, library = tokenizer("byte_bpe_50k.json")
+    marks = marks_to_cut(library)
+    # Made up: marks after words, contractions, and a control string inside a word.
+    texts = ["a word, a word. A (word) a word!", "x don't word's 'tis 7,5 a_b c--d", "word<|endoftext|>word|x<|endoftext|", "é, ß. 字, a"]
+    text = TextBytes.of(pa.array(texts))
+    start, end, first = split_units(text, marks)
+    units = [text.data[a:b].tobytes() for a, b in zip(start[:first[1]], end[:first[1]])]
+    assert Counter(units)[b" word"] == 3 and b"".join(units).decode() == texts[0]
+    write_token_files(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path, str(tmp_path / "t"))
+    expected = [zlib.crc32(np.array(library.encode(t, add_special_tokens=False).ids + [0], "<u4").tobytes()) for t in texts]
+    assert [r.ids_crc32 for r in sorted(read_token_files(spark, str(tmp_path / "t")).collect())] == expected
+
+
 @pytest.mark.parametrize("n", [0, 1, 1023, 1024, 1025, 5000])
 @pytest.mark.parametrize("high", [1, 50_000, 2**63])
 def test_simple8b_round_trip(n, high):
