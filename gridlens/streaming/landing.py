@@ -2,37 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from gridlens.schemas import RAW_COLUMNS, RAW_SCHEMA
 from gridlens.sources.landing import (
-    bad_lines, counted, good_records, parse_lines, placed_lines, with_line_numbers,
+    bad_lines, counted, good_records, parse_lines, placed_lines, to_load, with_line_numbers,
 )
 from gridlens.sources.sinks import path_exists
+from gridlens.sources.tables import few_listing_tasks
 
 QUARANTINE_COLUMNS = ["file_path", "line_no", "line", "reason"]
 #: Text that one micro-batch takes unless told otherwise.  Landed files are small, and every
 #: micro-batch costs a few seconds whatever it holds, so a count of files is a poor measure.
 BATCH_BYTES = 1 << 30
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
-
-@contextmanager
-def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
-    """Let Spark look up many small files in a few tasks per core instead of one task per file."""
-    before = spark.conf.get(_LISTING_TASKS)
-    spark.conf.set(_LISTING_TASKS, str(min(int(before), 4 * spark.sparkContext.defaultParallelism)))
-    try:
-        yield
-    finally:
-        spark.conf.set(_LISTING_TASKS, before)
-
 
 def landing_file_stream(spark: SparkSession, landing_root: str,
                         files_per_trigger: int | None = None) -> DataFrame:
@@ -67,7 +52,7 @@ def ingest_landing(spark: SparkSession, landing_root: str, raw_path: str, quaran
     lines = landing_file_stream(spark, landing_root.rstrip("/"), files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_lines(counted(batch)).cache()
+        parsed = to_load(parse_lines(counted(batch))).cache()
         try:
             # Ranges of dates give each date one file or a few, however many tasks read the lines.
             (good_records(parsed).repartitionByRange("ingestion_date", "filter_id", "region", "timestamp_ms")
@@ -95,7 +80,8 @@ def read_stream_raw(spark: SparkSession, raw_path: str) -> DataFrame:
     if not path_exists(spark, raw_path):
         return spark.createDataFrame([], RAW_SCHEMA)
     schema = StructType(RAW_SCHEMA.fields + [StructField("batch_id", LongType())])
-    return spark.read.schema(schema).parquet(raw_path).select(*RAW_COLUMNS)
+    with few_listing_tasks(spark):
+        return spark.read.schema(schema).parquet(raw_path).select(*RAW_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:

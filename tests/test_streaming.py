@@ -1,6 +1,7 @@
 """Streams and keyed merges: batching, late rows, restarts and replays."""
 
 import os
+import time
 from datetime import date, datetime, timezone
 
 import pytest
@@ -256,3 +257,31 @@ def test_landed_files_are_looked_up_in_few_tasks(spark, tmp_path):
     landing.ingest_landing(spark, *(str(tmp_path / name) for name in ("landing", "raw", "quarantine", "checkpoint")))
     assert spark.conf.get(setting) == before
     assert landing.read_quarantine(spark, str(tmp_path / "quarantine")).count() == 60
+
+
+def test_stored_loads_are_looked_up_in_few_tasks(spark, tmp_path):
+    (spark.range(40).selectExpr("id AS filter_id", "date_add(DATE'2024-01-01', int(id)) AS ingestion_date").coalesce(1)
+     .write.partitionBy("ingestion_date").parquet(str(tmp_path / "raw" / "batch_id=0")))
+    context = spark.sparkContext
+    context.setJobGroup("lookup", "look up stored loads")
+    try:
+        rows = read_stream_raw(spark, str(tmp_path / "raw"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker, tasks, until = context.statusTracker(), [], time.monotonic() + 20
+    while not tasks and time.monotonic() < until:
+        jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup("lookup")]
+        stages = [tracker.getStageInfo(stage) for job in jobs if job for stage in job.stageIds]
+        tasks = [stage.numTasks for stage in stages if stage]
+    assert tasks and max(tasks) <= 4 * context.defaultParallelism
+    assert rows.count() == 40
+
+
+@pytest.mark.parametrize("value", ["-0.0", "-0.5", "17.25", "null", "1e3", "01", "12345678901234567890.5"])
+def test_plain_lines_load_like_lines_in_another_order(spark, value):
+    fields = ['"filter_id": 7710', '"region": "DE"', '"resolution": "null"', '"timestamp_ms": 1704067200000',
+              f'"value": {value}', '"ingestion_date": "2024-01-02"', '"fetched_at": "2024-01-02T11:00:00.000123+00:00"']
+    rows = [("f", i, "{" + ", ".join(order) + "}") for i, order in enumerate([fields, fields[::-1]])]
+    parsed = parse_lines(spark.createDataFrame(rows, "file_path string, line_no long, line string"))
+    plain, other = (str(r) for r in parsed.drop("line", "line_no").collect())
+    assert plain == other
